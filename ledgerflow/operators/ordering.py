@@ -96,9 +96,10 @@ def first_reaching(points: DataFrame, queries: DataFrame, splits_by_value: list[
     suffix = per_block.select(BLOCK, F.min("_bmin").over(after).alias("_after"))
     inside = Window.partitionBy(BLOCK).orderBy("_v", "_kind", "_pseq") \
         .rowsBetween(0, Window.unboundedFollowing)
-    res = merged.join(F.broadcast(suffix), BLOCK).where(F.col("_kind") == 0) \
-        .select("_qid", F.least(F.col("_after"), F.min("_pseq").over(inside)).alias(out))
     # least() skips nulls: a block with no later point leaves only the inside value.
+    res = merged.join(F.broadcast(suffix), BLOCK).select(
+        "_qid", "_kind", F.least(F.col("_after"), F.min("_pseq").over(inside)).alias(out))
+    res = res.where(F.col("_kind") == 0).drop("_kind")
     return res
 
 
