@@ -85,3 +85,58 @@ def decode(value):
     return (status, parsed["id"], parsed["companyId"], parsed["accountId"],
             parsed["debit"] if fits["debit"] else None,
             parsed["credit"] if fits["credit"] else None)
+
+
+def replay_changes(records, hold_ms=60_000):
+    """Walk change records in seq order the way the account-book job does.
+
+    ``records``: (seq, ts_ms, key, value) with one row per seq.  Returns
+    (accounts, updates, releases, history): final totals per account, the totals
+    after each change per touched account, the throttle's releases and the
+    change classification per keyed record.
+    """
+    live, accounts, updates, releases, history, versions = {}, {}, [], [], {}, {}
+    held, clock = {}, None
+    for seq, ts, key, value in sorted(records):
+        status, i, c, a, d, cr = decode(value)
+        if key is None:
+            continue
+        versions[key] = versions.get(key, 0) + 1
+        old = live.get(key)
+        if status == "ok":
+            new = (i, c, a, d, cr)
+            change = "insert" if old is None else (
+                "update" if (old[1], old[2]) == (c, a) else "move")
+        elif status in ("tombstone", "malformed", "unknown_field"):
+            new, change = None, ("delete" if old is not None else "noop")
+        else:
+            history[seq] = ("noop", versions[key])
+            continue
+        history[seq] = (change, versions[key])
+        if old is None and new is None:
+            continue
+        touched = []
+        if old is not None:
+            ids, deb, cre = accounts[(old[1], old[2])]
+            ids.remove(old[0])
+            accounts[(old[1], old[2])] = (ids, deb - old[3], cre - old[4])
+            touched.append((old[1], old[2]))
+        if new is not None:
+            ids, deb, cre = accounts.get((c, a), ([], 0, 0))
+            accounts[(c, a)] = (ids + [i], deb + d, cre + cr)
+            touched.append((c, a))
+            live[key] = new
+        else:
+            del live[key]
+        for acct in dict.fromkeys(touched):
+            ids, deb, cre = accounts[acct]
+            updates.append((seq, acct, (list(ids), deb, cre)))
+            value_now = (list(ids), deb, cre)
+            if acct in held:
+                held[acct] = (held[acct][0], value_now)
+            else:
+                held[acct] = (ts + hold_ms, value_now)
+        clock = ts if clock is None else max(clock, ts)
+        for acct in [k for k, (deadline, _) in held.items() if deadline <= clock]:
+            releases.append((seq, acct, held.pop(acct)[1]))
+    return accounts, updates, releases, history

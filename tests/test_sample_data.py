@@ -88,3 +88,38 @@ def test_matches_reference_sql(spark, small, duck, name, sql):
     df = getattr(ledger, name)(spark, small)
     want = duck.execute(sql).fetchall()
     assert _norm(df.collect()) == _norm(want)
+
+
+@pytest.fixture(scope="module")
+def replay(spark, small):
+    raw = spark.read.parquet(os.path.join(small, "txn_change_records.parquet")) \
+        .dropDuplicates(["seq"]).collect()
+    recs = [(r.seq, round(r.ts.timestamp() * 1000), r.key, r.value) for r in raw]
+    return model.replay_changes(recs)
+
+
+def test_corrected_totals_match_replay(spark, small, replay):
+    accounts = replay[0]
+    got = {(r.companyId, r.accountId): (r.ids, r.debit, r.credit)
+           for r in ledger.corrected_account_totals(spark, small).collect()}
+    assert got == {k: (v[0], v[1], v[2]) for k, v in accounts.items()}
+
+
+def test_account_updates_match_replay(spark, small, replay):
+    updates = replay[1]
+    got = sorted(((r.seq, (r.companyId, r.accountId), (r.ids, r.debit, r.credit))
+                  for r in ledger.account_total_updates(spark, small).collect()), key=repr)
+    assert got == sorted(updates, key=repr)
+
+
+def test_throttle_matches_replay(spark, small, replay):
+    releases = replay[2]
+    got = sorted(((r.release_seq, (r.companyId, r.accountId), (r.ids, r.debit, r.credit))
+                  for r in ledger.throttled_account_updates(spark, small).collect()), key=repr)
+    assert got == sorted(releases, key=repr)
+
+
+def test_key_history_matches_replay(spark, small, replay):
+    history = replay[3]
+    got = {r.seq: (r.change, r.version) for r in ledger.key_history(spark, small).collect()}
+    assert got == history
