@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,9 +43,13 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that write state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach before running jobs that write state")
+        # Single-machine session without a setting: a private folder of this run.
+        path = tempfile.mkdtemp(prefix="ledgerflow-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 
