@@ -140,3 +140,38 @@ def replay_changes(records, hold_ms=60_000):
         for acct in [k for k, (deadline, _) in held.items() if deadline <= clock]:
             releases.append((seq, acct, held.pop(acct)[1]))
     return accounts, updates, releases, history
+
+
+def replay_transactions(records, size_ms=60_000, grace_ms=5_000, period_ms=300_000):
+    """Walk ok transactions in seq order: stream time, the window job and the
+    flush job.  ``records``: (seq, ts_ms, value) with one row per seq."""
+    ok = []
+    for seq, ts, value in sorted(records):
+        status, i, c, a, d, cr = decode(value)
+        if status == "ok":
+            ok.append((seq, ts, i, c, a, d, cr))
+    clock, clocks, late, kept = None, {}, {}, {}
+    flush_totals, updates = {}, {}
+    for seq, ts, i, c, a, d, cr in ok:
+        clock = ts if clock is None else max(clock, ts)
+        clocks[seq] = clock
+        start = ts - ts % size_ms
+        if start + size_ms + grace_ms <= clock:
+            late[seq] = clock - (start + size_ms + grace_ms)
+        else:
+            ids, deb, cre = kept.get((start, c, a), ([], 0, 0))
+            kept[(start, c, a)] = (ids + [i], deb + d, cre + cr)
+        period = clock // period_ms
+        key = f"{'null' if a is None else a}#{'null' if c is None else c}"
+        ids, deb, cre = flush_totals.get((period, key), ([], 0, 0))
+        flush_totals[(period, key)] = (ids + [i], deb + d, cre + cr)
+        updates[seq] = (key, flush_totals[(period, key)])
+    final = clock
+    closed = {k: v for k, v in kept.items() if k[0] + size_ms + grace_ms <= final}
+    still_open = {k: v for k, v in kept.items() if k[0] + size_ms + grace_ms > final}
+    last_period = final // period_ms
+    flushes = {((p + 1) * period_ms, k): v for (p, k), v in flush_totals.items()
+               if p < last_period}
+    drains = {k: v for (p, k), v in flush_totals.items() if p == last_period}
+    return {"clocks": clocks, "late": late, "closed": closed, "open": still_open,
+            "flushes": flushes, "drains": drains, "updates": updates}

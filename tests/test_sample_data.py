@@ -3,6 +3,7 @@
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 import model
@@ -123,3 +124,57 @@ def test_key_history_matches_replay(spark, small, replay):
     history = replay[3]
     got = {r.seq: (r.change, r.version) for r in ledger.key_history(spark, small).collect()}
     assert got == history
+
+
+def ms(value):
+    return round(value.timestamp() * 1000)
+
+
+@pytest.fixture(scope="module")
+def txn_replay(spark, small):
+    raw = spark.read.parquet(os.path.join(small, "txn_records.parquet")) \
+        .dropDuplicates(["seq"]).collect()
+    return model.replay_transactions([(r.seq, ms(r.ts), r.value) for r in raw])
+
+
+def test_stream_time_matches_replay(spark, small, txn_replay):
+    got = {r.seq: ms(r.clock) for r in ledger.stream_time(spark, small).collect()}
+    assert got == txn_replay["clocks"]
+
+
+def test_window_job_matches_replay(spark, small, txn_replay):
+    late = {r.seq: r.late_by_ms for r in ledger.late_dropped_records(spark, small).collect()}
+    assert late == txn_replay["late"]
+    still_open = {(ms(r.window_start), r.companyId, r.accountId): (r.ids, r.debit, r.credit)
+                  for r in ledger.open_windows(spark, small).collect()}
+    assert still_open == txn_replay["open"]
+    published = ledger.minute_window_job(spark, small)
+    decoded = published.select("key", "window_start", F.from_json(
+        "value", "ids array<bigint>, companyId bigint, accountId bigint, "
+                 "debit decimal(38,6), credit decimal(38,6)").alias("v")).collect()
+    got = {(ms(r.window_start), r.v.companyId, r.v.accountId): (r.v.ids, r.v.debit, r.v.credit)
+           for r in decoded}
+    assert got == txn_replay["closed"]
+
+
+def test_flush_job_matches_replay(spark, small, txn_replay):
+    rows = ledger.periodic_flush_job(spark, small).collect()
+    flushes = {(ms(r.at), r.key): (r.ids, r.debit, r.credit) for r in rows if r.kind == "flush"}
+    drains = {r.key: (r.ids, r.debit, r.credit) for r in rows if r.kind == "drain"}
+    updates = {r.seq: (r.key, (r.ids, r.debit, r.credit)) for r in rows if r.kind == "update"}
+    assert flushes == txn_replay["flushes"]
+    assert drains == txn_replay["drains"]
+    assert updates == txn_replay["updates"]
+
+
+def test_running_totals_end_in_account_totals(spark, small):
+    last = {}
+    for r in sorted(ledger.running_account_totals(spark, small).collect(), key=lambda r: r.seq):
+        last[(r.companyId, r.accountId)] = (r.ids, r.debit, r.credit)
+    totals = {(r.companyId, r.accountId): (r.ids, r.debit, r.credit)
+              for r in ledger.account_totals(spark, small).collect()}
+    assert last == totals
+    counts = {}
+    for r in sorted(ledger.running_company_count(spark, small).collect(), key=lambda r: r.seq):
+        counts[r.companyId] = counts.get(r.companyId, 0) + 1
+        assert r["count"] == counts[r.companyId]
