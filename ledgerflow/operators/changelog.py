@@ -106,27 +106,31 @@ def account_total_updates(deltas_ts: DataFrame) -> DataFrame:
     """Each touched account's totals after each change (both halves applied).
 
     Every retraction is matched to the addition it removes (same account and
-    id, same rank); the ids after a change are the additions so far minus the
-    removed ones, in fold order.  The range frame on ``seq`` applies both halves
-    of a change before its row is taken.
+    id, same rank), which gives each addition its lifetime ``[seq, removed)``.
+    The ids after a change at ``s`` are the additions alive at ``s`` in fold
+    order: one pass over the account's additions per output row, the size of
+    the row itself.  The range frame on ``seq`` applies both halves of a change
+    before its row is taken.
     """
     r = _ranked(deltas_ts)
-    match = F.struct(*ACCOUNT, "id", "_rank")
-    adds = r.where("sign > 0").select(match.alias("_k"), F.col("seq").alias("_removes"))
-    # Join keys are never null, so no single partition collects unmatched rows.
-    at = F.struct(*ACCOUNT, "seq", "sign")
-    removal = r.where("sign < 0").select(match.alias("_k"), at.alias("_at")) \
-        .join(adds, "_k").select("_at", "_removes")
-    tl = r.withColumn("_at", at).join(removal, "_at", "left")
+    # Join keys carry the sign, so retraction rows never match and no key is null.
+    key = F.struct(*ACCOUNT, "id", "_rank", "sign")
+    removals = r.where("sign < 0").select(
+        F.struct(*ACCOUNT, "id", "_rank", F.lit(1).alias("sign")).alias("_k"),
+        F.col("seq").alias("_removed_at"))
+    tl = r.withColumn("_k", key).join(removals, "_k", "left")
+    whole = Window.partitionBy(*ACCOUNT).orderBy("seq", "sign") \
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    adds = F.collect_list(F.when(F.col("sign") > 0, F.struct(
+        F.col("seq").alias("o"), F.col("id").alias("v"), F.col("_removed_at").alias("r")))) \
+        .over(whole)
+    alive = F.filter(adds, lambda x: (x["o"] <= F.col("seq"))
+                     & (x["r"].isNull() | (x["r"] > F.col("seq"))))
     w = Window.partitionBy(*ACCOUNT).orderBy("seq").rangeBetween(Window.unboundedPreceding, 0)
-    added = F.collect_list(F.when(F.col("sign") > 0, F.struct(F.col("seq").alias("o"),
-                                                            F.col("id").alias("v")))).over(w)
-    gone = F.collect_list(F.col("_removes")).over(w)
-    ids = F.transform(F.filter(added, lambda x: ~F.array_contains(gone, x["o"])), lambda x: x["v"])
     # Keep one row per account and seq: the last in (seq, sign) order.  Same
     # partitioning as ``w``, so no further shuffle.
     nxt = F.lead("seq").over(Window.partitionBy(*ACCOUNT).orderBy("seq", "sign"))
-    out = tl.select("seq", "ts", *ACCOUNT, ids.alias("ids"),
+    out = tl.select("seq", "ts", *ACCOUNT, F.transform(alive, lambda x: x["v"]).alias("ids"),
                     F.sum(_signed("debit")).over(w).cast(S.TOTAL).alias("debit"),
                     F.sum(_signed("credit")).over(w).cast(S.TOTAL).alias("credit"),
                     nxt.alias("_next"))

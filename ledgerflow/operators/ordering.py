@@ -92,10 +92,14 @@ def first_reaching(points: DataFrame, queries: DataFrame, splits_by_value: list[
     merged = assign_blocks(p.unionByName(q).withColumn("_vn", F.unix_micros("_v")),
                            splits_by_value, "_vn")
     per_block = merged.groupBy(BLOCK).agg(F.min("_pseq").alias("_bmin"))
-    after = Window.orderBy(BLOCK).rowsBetween(1, Window.unboundedFollowing)
+    # Suffix minima as running minima in reverse order: a frame that starts at
+    # the current row and runs to the end is recomputed for every row, while a
+    # frame growing from the start is updated incrementally.
+    after = Window.orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
     suffix = per_block.select(BLOCK, F.min("_bmin").over(after).alias("_after"))
-    inside = Window.partitionBy(BLOCK).orderBy("_v", "_kind", "_pseq") \
-        .rowsBetween(0, Window.unboundedFollowing)
+    inside = Window.partitionBy(BLOCK) \
+        .orderBy(F.col("_v").desc(), F.col("_kind").desc(), F.col("_pseq").desc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
     # least() skips nulls: a block with no later point leaves only the inside value.
     res = merged.join(F.broadcast(suffix), BLOCK).select(
         "_qid", "_kind", F.least(F.col("_after"), F.min("_pseq").over(inside)).alias(out))
