@@ -152,8 +152,12 @@ def largest_accounts(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
 # -- stream time and windows ---------------------------------------------------------------
 
 def _clocked(spark: SparkSession, base: str) -> DataFrame:
-    ok = _ok(spark, base, ["seq", "ts", *S.TXN_FIELDS])
-    return windows.stream_time(ok, _seq_splits(spark, base, T.TXN_TABLE))
+    """Ok records with stream time; shared by the window, flush and lateness queries."""
+    def build():
+        ok = _ok(spark, base, ["seq", "ts", *S.TXN_FIELDS])
+        return windows.stream_time(ok, _seq_splits(spark, base, T.TXN_TABLE)) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+    return _shared(spark, ("clocked", T.table_path(base, T.TXN_TABLE)), build)
 
 
 def stream_time(spark: SparkSession, base: str) -> DataFrame:

@@ -62,5 +62,5 @@ def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "lineage"))
     return df.checkpoint(eager=True)
