@@ -34,6 +34,15 @@ def _shared(spark: SparkSession, key: tuple, build):
     return _SHARED[k]
 
 
+def release_shared(spark: SparkSession) -> None:
+    """Unpersist and forget the tables this session shares between queries."""
+    app = spark.sparkContext.applicationId
+    for k in [k for k in _SHARED if k[0] == app]:
+        value = _SHARED.pop(k)
+        if isinstance(value, DataFrame):
+            value.unpersist()
+
+
 def _raw(spark: SparkSession, base: str, table: str) -> DataFrame:
     return T.read_table(spark, base, table)
 
@@ -330,9 +339,16 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
 def records_after_commits(spark: SparkSession, base: str,
                           group: str = "balance-counter") -> DataFrame:
     points = resume_points(spark, base).where(F.col("group_id") == group)
+    # A group reads one topic; only that topic's table is scanned.  The list of
+    # topic names is tiny (one row per topic the group committed on).
+    topics = [r.topic for r in points.select("topic").distinct().collect()]
     parts = None
-    for topic, table in T.TOPIC_TABLES.items():
-        r = offsets.records_after(_raw(spark, base, table),
-                                  points.where(F.col("topic") == topic))
+    for topic in topics:
+        table = T.TOPIC_TABLES.get(topic)
+        if table is None:
+            continue
+        r = offsets.records_after(_raw(spark, base, table), points.where(F.col("topic") == topic))
         parts = r if parts is None else parts.unionByName(r)
+    if parts is None:
+        return spark.createDataFrame([], "seq bigint, partition int, offset bigint")
     return parts
