@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas as S
+from ledgerflow.operators import ordering
 from ledgerflow.operators.records import with_decoded
 from ledgerflow.operators.totals import ACCOUNT, ordered_ids
 
@@ -102,16 +103,19 @@ def corrected_account_totals(deltas: DataFrame) -> DataFrame:
         F.sum(_signed("credit")).cast(S.TOTAL).alias("credit"))
 
 
-def account_total_updates(deltas_ts: DataFrame) -> DataFrame:
+def account_total_updates(deltas_ts: DataFrame, splits: list[float] | None = None) -> DataFrame:
     """Each touched account's totals after each change (both halves applied).
 
     Every retraction is matched to the addition it removes (same account and
     id, same rank), which gives each addition its lifetime ``[seq, removed)``.
-    The ids after a change at ``s`` are the additions alive at ``s`` in fold
-    order: one pass over the account's additions per output row, the size of
-    the row itself.  The range frame on ``seq`` applies both halves of a change
-    before its row is taken.
+    The two halves of a change are collapsed into one row per account and seq,
+    so running sums in seq order apply both.  Work is cut into seq blocks (see
+    :mod:`ordering`): sums use block prefixes, and the ids after a change at
+    ``s`` are the additions alive at ``s`` taken from the additions of earlier
+    blocks still alive at the block's start plus the block's own additions.
+    A hot account is therefore spread over all blocks.
     """
+    splits = splits or []
     r = _ranked(deltas_ts)
     # Join keys carry the sign, so retraction rows never match and no key is null.
     key = F.struct(*ACCOUNT, "id", "_rank", "sign")
@@ -119,22 +123,32 @@ def account_total_updates(deltas_ts: DataFrame) -> DataFrame:
         F.struct(*ACCOUNT, "id", "_rank", F.lit(1).alias("sign")).alias("_k"),
         F.col("seq").alias("_removed_at"))
     tl = r.withColumn("_k", key).join(removals, "_k", "left")
-    whole = Window.partitionBy(*ACCOUNT).orderBy("seq", "sign") \
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    adds = F.collect_list(F.when(F.col("sign") > 0, F.struct(
-        F.col("seq").alias("o"), F.col("id").alias("v"), F.col("_removed_at").alias("r")))) \
-        .over(whole)
-    alive = F.filter(adds, lambda x: (x["o"] <= F.col("seq"))
+    add = F.when(F.col("sign") > 0, F.struct(F.col("seq").alias("o"), F.col("id").alias("v"),
+                                             F.col("_removed_at").alias("r")))
+    per = tl.groupBy(*ACCOUNT, "seq").agg(
+        F.first("ts").alias("ts"), F.sum(_signed("debit")).alias("_d"),
+        F.sum(_signed("credit")).alias("_c"), F.max(add).alias("_add"))
+    run = ordering.running_totals(per, list(ACCOUNT), splits, sums={"debit": "_d", "credit": "_c"})
+
+    rows = ordering.assign_blocks(run, splits, "seq").withColumn("_acct", F.struct(*ACCOUNT))
+    removed_block = ordering.assign_blocks(
+        rows.select("_acct", "_block", "_add", F.coalesce("_add.r", "seq").alias("_r")),
+        splits, "_r", "_rblock")
+    born = removed_block.groupBy("_acct", "_block").agg(F.array_sort(F.collect_list(F.when(
+        F.col("_add").isNotNull(), F.struct(
+            F.col("_add.o").alias("o"), F.col("_add.v").alias("v"), F.col("_add.r").alias("r"),
+            F.when(F.col("_add.r").isNotNull(), F.col("_rblock")).alias("rb"))))).alias("_born"))
+    before = Window.partitionBy("_acct").orderBy("_block") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.filter(F.flatten(F.collect_list("_born").over(before)),
+                       lambda x: x["rb"].isNull() | (x["rb"] >= F.col("_block")))
+    blocks = born.select("_acct", "_block", "_born", carried.alias("_carried"))
+    j = rows.join(blocks, ["_acct", "_block"])
+    alive = F.filter(F.concat("_carried", "_born"), lambda x: (x["o"] <= F.col("seq"))
                      & (x["r"].isNull() | (x["r"] > F.col("seq"))))
-    w = Window.partitionBy(*ACCOUNT).orderBy("seq").rangeBetween(Window.unboundedPreceding, 0)
-    # Keep one row per account and seq: the last in (seq, sign) order.  Same
-    # partitioning as ``w``, so no further shuffle.
-    nxt = F.lead("seq").over(Window.partitionBy(*ACCOUNT).orderBy("seq", "sign"))
-    out = tl.select("seq", "ts", *ACCOUNT, F.transform(alive, lambda x: x["v"]).alias("ids"),
-                    F.sum(_signed("debit")).over(w).cast(S.TOTAL).alias("debit"),
-                    F.sum(_signed("credit")).over(w).cast(S.TOTAL).alias("credit"),
-                    nxt.alias("_next"))
-    return out.where(F.col("_next").isNull() | (F.col("_next") != F.col("seq"))).drop("_next")
+    return j.select("seq", "ts", *ACCOUNT, F.transform(alive, lambda x: x["v"]).alias("ids"),
+                    F.col("debit").cast(S.TOTAL).alias("debit"),
+                    F.col("credit").cast(S.TOTAL).alias("credit"))
 
 
 def key_history(changes: DataFrame) -> DataFrame:

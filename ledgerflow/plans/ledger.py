@@ -265,7 +265,7 @@ def corrected_totals_as_of(spark: SparkSession, base: str, cutoff: int | None =
 
 def account_total_updates(spark: SparkSession, base: str) -> DataFrame:
     deltas = changelog.changelog_deltas(_changes(spark, base), with_ts=True)
-    return changelog.account_total_updates(deltas)
+    return changelog.account_total_updates(deltas, _seq_splits(spark, base, T.CHANGE_TABLE))
 
 
 def throttled_account_updates(spark: SparkSession, base: str) -> DataFrame:

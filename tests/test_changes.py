@@ -77,6 +77,15 @@ def test_first_equal_id_is_removed(spark):
     assert r.ids == [8, 7] and r.debit == 3
 
 
+@pytest.mark.parametrize("blocks", [2, 3, 5])
+def test_updates_do_not_depend_on_blocks(changes, blocks):
+    deltas = changelog.changelog_deltas(changes, with_ts=True)
+    one = changelog.account_total_updates(deltas).collect()
+    splits = ordering.seq_splits(deltas, blocks=blocks)
+    many = changelog.account_total_updates(deltas, splits).collect()
+    assert sorted(map(repr, one)) == sorted(map(repr, many))
+
+
 def test_update_on_deadline_releases_both_halves(spark):
     rows = [(1, 0, "a", payload(1, 1, 10, 100, 0)), (2, 60, "a", payload(1, 1, 10, 120, 0))]
     ch = changelog.decode_change_records(raw_frame(spark, rows))
