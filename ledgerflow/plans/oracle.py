@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries plain SQL can state exactly.
+"""Expected-result SQL (DuckDB dialect) for the queries plain SQL can state exactly.
 
 Each constant reads views named after the tables (``txn_records``,
 ``txn_change_records``, ``offset_commits``) and returns the same rows as the

@@ -12,9 +12,9 @@ def payload(i, c, a, d, cr):
     return f'{{"id":{i},"companyId":{c},"accountId":{a},"debit":{d},"credit":{cr}}}'
 
 
-# seq, t, key, value: inserts, an update, a move, a null key, bad JSON that
-# deletes, a tombstone for an absent key, and a value still held at the end.
-F2 = [
+# Made up for the test.  seq, t, key, value: inserts, an update, a move, a null
+# key, bad JSON that deletes, a tombstone for an absent key, a value held at the end.
+CORRECTIONS = [
     (1, 0, "a", payload(1, 1, 10, "100.00", 0)), (2, 10, "b", payload(2, 1, 10, 0, "30.00")),
     (3, 20, "a", payload(1, 1, 10, "120.00", 0)), (4, 30, "c", payload(3, 2, 20, "5.00", 0)),
     (5, 40, None, payload(4, 1, 10, "1.00", 0)), (6, 60, "d", payload(5, 3, 30, "1.00", 0)),
@@ -32,7 +32,7 @@ def raw_frame(spark, rows):
 
 @pytest.fixture(scope="module")
 def changes(spark):
-    return changelog.decode_change_records(raw_frame(spark, F2))
+    return changelog.decode_change_records(raw_frame(spark, CORRECTIONS))
 
 
 def test_live_table(changes):
@@ -69,7 +69,7 @@ def test_updates_and_throttle(spark, changes):
 
 
 def test_first_equal_id_is_removed(spark):
-    # One id under two keys in one account, then one of them deleted.
+    # Made up for the test: one id under two keys in one account, then one deleted.
     rows = [(1, 0, "a", payload(7, 1, 10, 1, 0)), (2, 1, "b", payload(8, 1, 10, 2, 0)),
             (3, 2, "c", payload(7, 1, 10, 4, 0)), (4, 3, "c", "null")]
     ch = changelog.decode_change_records(raw_frame(spark, rows))

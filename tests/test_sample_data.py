@@ -1,4 +1,4 @@
-"""Queries over the sample tables against brute-force models and reference SQL."""
+"""Queries over the sample tables against brute-force models and expected-result SQL."""
 
 import os
 
@@ -85,7 +85,7 @@ def _norm(rows):
     ("records_after_commits", oracle.RECORDS_AFTER_COMMITS),
     ("compact_change_topic", oracle.COMPACT_CHANGE_TOPIC),
 ])
-def test_matches_reference_sql(spark, small, duck, name, sql):
+def test_matches_expected_sql(spark, small, duck, name, sql):
     df = getattr(ledger, name)(spark, small)
     want = duck.execute(sql).fetchall()
     assert _norm(df.collect()) == _norm(want)
