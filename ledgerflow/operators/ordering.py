@@ -23,9 +23,19 @@ from pyspark.sql import functions as F
 BLOCK = "_block"
 
 
-def default_blocks(spark) -> int:
-    """One block per shuffle partition: the parallelism the cluster is sized for."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+# Rows per block below which splitting costs more than it spreads.
+MIN_ROWS_PER_BLOCK = 100_000
+
+
+def default_blocks(df: DataFrame) -> int:
+    """Blocks of at least ``MIN_ROWS_PER_BLOCK`` rows, at most one per shuffle
+    partition (the parallelism the cluster is sized for).
+
+    Counting the order column of a Parquet scan reads only row-group metadata.
+    """
+    cap = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    rows = df.count()
+    return max(1, min(cap, -(-rows // MIN_ROWS_PER_BLOCK)))
 
 
 def seq_splits(df: DataFrame, col: str = "seq", blocks: int | None = None,
@@ -35,7 +45,7 @@ def seq_splits(df: DataFrame, col: str = "seq", blocks: int | None = None,
     Pass the narrowest DataFrame that carries ``col`` (the raw table): only that
     column is read.
     """
-    n = blocks or default_blocks(df.sparkSession)
+    n = blocks or default_blocks(df)
     if n <= 1:
         return []
     probs = [i / n for i in range(1, n)]

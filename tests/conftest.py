@@ -48,3 +48,13 @@ def data_dir():
 @pytest.fixture(scope="session")
 def small(data_dir):
     return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def small_blocks():
+    """Cut the sample tables into several seq blocks, as large tables are."""
+    from ledgerflow.operators import ordering
+    saved = ordering.MIN_ROWS_PER_BLOCK
+    ordering.MIN_ROWS_PER_BLOCK = 2_500
+    yield
+    ordering.MIN_ROWS_PER_BLOCK = saved
