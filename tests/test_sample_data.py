@@ -178,3 +178,50 @@ def test_running_totals_end_in_account_totals(spark, small):
     for r in sorted(ledger.running_company_count(spark, small).collect(), key=lambda r: r.seq):
         counts[r.companyId] = counts.get(r.companyId, 0) + 1
         assert r["count"] == counts[r.companyId]
+
+
+@pytest.fixture(scope="module")
+def ok_model(raw_rows):
+    rows = []
+    for seq in sorted(raw_rows):
+        status, i, c, a, d, cr = model.decode(raw_rows[seq].value)
+        if status == "ok":
+            rows.append((seq, i, c, a, d, cr))
+    return rows
+
+
+def test_company_totals_match_model(spark, small, ok_model):
+    want = {}
+    for _, _, c, a, d, cr in ok_model:
+        accounts, n, deb, cre = want.get(c, (set(), 0, 0, 0))
+        want[c] = (accounts | {a}, n + 1, deb + d, cre + cr)
+    got = {r.companyId: (r.accounts, r.records, r.debit, r.credit)
+           for r in ledger.company_totals(spark, small).collect()}
+    assert got == {c: (len(v[0]), v[1], v[2], v[3]) for c, v in want.items()}
+
+
+def test_heavy_and_largest_accounts_match_model(spark, small, ok_model):
+    per = {}
+    for _, _, c, a, d, cr in ok_model:
+        n, deb, cre = per.get((c, a), (0, 0, 0))
+        per[(c, a)] = (n + 1, deb + d, cre + cr)
+    total = len(ok_model)
+    heavy = {(r.companyId, r.accountId): r.records_estimate
+             for r in ledger.heavy_accounts(spark, small).collect()}
+    for acct, (n, _, _) in per.items():
+        if n >= 0.01 * total:
+            assert acct in heavy
+        if n < 0.005 * total:
+            assert acct not in heavy
+    for acct, est in heavy.items():
+        assert abs(est - per[acct][0]) <= 0.001 * total
+
+    def nulls_first(v):
+        return (v is not None, v if v is not None else 0)
+
+    order = sorted(per.items(), key=lambda kv: (-kv[1][1], -kv[1][2], nulls_first(kv[0][0]),
+                                                nulls_first(kv[0][1])))
+    want = [(i + 1, c, a, n, d, cr) for i, ((c, a), (n, d, cr)) in enumerate(order[:100])]
+    got = [(r["rank"], r.companyId, r.accountId, r.records, r.debit, r.credit)
+           for r in ledger.largest_accounts(spark, small).orderBy("rank").collect()]
+    assert got == want
