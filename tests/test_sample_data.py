@@ -1,6 +1,7 @@
 """Queries over the sample tables against brute-force models and expected-result SQL."""
 
 import os
+from datetime import timezone
 
 import duckdb
 from pyspark.sql import functions as F
@@ -225,3 +226,24 @@ def test_heavy_and_largest_accounts_match_model(spark, small, ok_model):
     got = [(r["rank"], r.companyId, r.accountId, r.records, r.debit, r.credit)
            for r in ledger.largest_accounts(spark, small).orderBy("rank").collect()]
     assert got == want
+
+
+def test_repeated_ids_and_status_summary_match_model(spark, small, raw_rows, ok_model):
+    by_id = {}
+    for seq, i, c, a, d, cr in ok_model:
+        if i is not None:
+            by_id.setdefault(i, []).append((seq, (c, a, d, cr)))
+    want = {i: (len(v), min(s for s, _ in v), max(s for s, _ in v), len({p for _, p in v}) == 1)
+            for i, v in by_id.items() if len(v) >= 2}
+    got = {r.id: (r.records, r.first_seq, r.last_seq, r.same_payload)
+           for r in ledger.repeated_payload_ids(spark, small).collect()}
+    assert got == want
+    summary = {}
+    for seq, raw in raw_rows.items():
+        day = raw.ts.astimezone(timezone.utc).date()
+        k = (raw.partition, day, model.decode(raw.value)[0])
+        n, lo, hi = summary.get(k, (0, seq, seq))
+        summary[k] = (n + 1, min(lo, seq), max(hi, seq))
+    got = {(r.partition, r.day, r.status): (r.records, r.first_seq, r.last_seq)
+           for r in ledger.decode_status_summary(spark, small).collect()}
+    assert got == summary
