@@ -247,3 +247,23 @@ def test_repeated_ids_and_status_summary_match_model(spark, small, raw_rows, ok_
     got = {(r.partition, r.day, r.status): (r.records, r.first_seq, r.last_seq)
            for r in ledger.decode_status_summary(spark, small).collect()}
     assert got == summary
+
+
+def test_daily_and_hourly_match_model(spark, small, raw_rows):
+    daily, hourly = {}, {}
+    for seq in sorted(raw_rows):
+        raw = raw_rows[seq]
+        status, _, c, a, d, cr = model.decode(raw.value)
+        at = raw.ts.astimezone(timezone.utc)
+        if status == "ok":
+            n, deb, cre = daily.get((at.date(), c, a), (0, 0, 0))
+            daily[(at.date(), c, a)] = (n + 1, deb + d, cre + cr)
+        if status in ("ok", "missing_amount", "amount_out_of_range") and c is not None:
+            hour = at.replace(minute=0, second=0, microsecond=0)
+            hourly[(hour, c)] = hourly.get((hour, c), 0) + 1
+    got = {(r.day, r.companyId, r.accountId): (r.records, r.debit, r.credit)
+           for r in ledger.daily_account_totals(spark, small).collect()}
+    assert got == daily
+    got = {(r.hour.astimezone(timezone.utc), r.companyId): r.records
+           for r in ledger.hourly_company_counts(spark, small).collect()}
+    assert got == hourly
