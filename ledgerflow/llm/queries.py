@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, language
+from ledgerflow.llm import contamination, exact_copies, language, mixing, quality
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -21,6 +21,32 @@ def held_out():
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of identical documents, each with the one that stays."""
+    found = exact_copies.group_copies(_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from labelled ones that are not held out."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out())
+    labels = _table(spark, base_dir, "labels").select("doc_id", "quality")
+    model = quality.train_quality_model(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return quality.score_quality(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def source_weights(sources: list[str | None]) -> list[float]:
+    """Weights 5, 2 and 1, repeating over the ordered sources."""
+    return [(5.0, 2.0, 1.0)[i % 3] for i in range(len(sources))]
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes from every document."""
+    mixed = mixing.mix_sources(_table(spark, base_dir, "documents"), source_weights)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document, learned from those that are not held out."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out())
