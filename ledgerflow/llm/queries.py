@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, exact_copies, language, mixing, quality
+from ledgerflow.llm import contamination, exact_copies, language, licenses, mixing, quality, url_templates
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -21,6 +21,37 @@ def held_out():
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    docs = _table(spark, base_dir, "documents")
+    spans = licenses.find_licenses(docs)
+    phrase = F.col("template") < len(licenses.PHRASES)
+
+    def joined(labels):
+        return F.array_join(F.array_sort(F.collect_set(labels)), ",")
+
+    found = spans.groupBy("doc_id").agg(
+        F.count(F.when(phrase, 1)).alias("n_base"),
+        F.min(F.when(phrase, F.col("first_word"))).cast("long").alias("first_word"),
+        F.max(F.when(phrase, F.col("first_word"))).cast("long").alias("last_word"),
+        joined(F.when(phrase, F.col("label"))).alias("base_labels"), joined(F.col("label")).alias("labels"),
+        F.max("share").alias("score"))
+    return (docs.select("doc_id", licenses.count_words(F.col("text")).alias("n_words"))
+            .join(found, "doc_id", "left").na.fill({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+            .select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"))
+
+
+#: Known parts of the web: path below a host and its subdomains, and whether to keep it.
+URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+             ("net/es/", "block"), ("net/fr/", "block"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict on every page's url, by rule or else by its path template."""
+    return url_templates.judge_urls(_table(spark, base_dir, "pages").select("page_id", "url"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of identical documents, each with the one that stays."""
     found = exact_copies.group_copies(_table(spark, base_dir, "documents"))
