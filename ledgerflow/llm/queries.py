@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, exact_copies, language, licenses, mixing, quality, url_templates
+from ledgerflow.llm import contamination, exact_copies, language, licenses, main_text, mixing, quality, url_templates
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -52,6 +52,12 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
         "page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of identical documents, each with the one that stays."""
     found = exact_copies.group_copies(_table(spark, base_dir, "documents"))
