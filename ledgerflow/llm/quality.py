@@ -77,20 +77,21 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarr
     return w
 
 
-def train_quality_model(labelled: DataFrame, texts_per_label: int = 1_200, dictionary_bytes: int = 110_000,
-                        chars_per_text: int = 20_000) -> QualityModel:
-    """Model of ``labelled`` (doc_id, text, quality 0 or 1), from a bounded sample.
+def train_quality_model(docs: DataFrame, labels: DataFrame, texts_per_label: int = 1_000,
+                        dictionary_bytes: int = 110_000, chars_per_text: int = 20_000) -> QualityModel:
+    """Model of ``docs`` (doc_id, text) by ``labels`` (doc_id, quality 0 or 1), from a bounded sample.
 
-    Per label, ``texts_per_label`` rows are picked by a hash of doc_id; of longer texts the
+    Per label, ``texts_per_label`` labels are picked by a hash of doc_id; of longer texts the
     first ``chars_per_text`` characters count.  The first half of the sample fills the
     dictionaries, up to ``dictionary_bytes`` each, the second half calibrates the score.
-    Rows with a null text or label teach nothing.  Without any row every score is 0.5.
+    Null texts and labels teach nothing.  Without any labelled text every score is 0.5.
     """
-    pick = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id", "excerpt")
-    rows = (labelled.where("quality IN (0, 1) AND text IS NOT NULL")
-            .select("doc_id", "quality", F.substring("text", 1, chars_per_text).alias("excerpt"))
-            .withColumn("n", F.row_number().over(pick)).where(F.col("n") <= texts_per_label)
-            .orderBy("quality", "n").collect())
+    pick = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
+    picked = (labels.select("doc_id", "quality").where("quality IN (0, 1)").distinct()
+              .withColumn("n", F.row_number().over(pick)).where(F.col("n") <= texts_per_label))
+    rows = (docs.where("text IS NOT NULL").join(F.broadcast(picked), "doc_id")
+            .select("quality", "n", F.substring("text", 1, chars_per_text).alias("excerpt"))
+            .orderBy("quality", "n", "excerpt").collect())
     dictionaries, rest = {}, []
     for label in (0, 1):
         texts = [r.excerpt.encode() for r in rows if r.quality == label]

@@ -67,8 +67,7 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learned from labelled ones that are not held out."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out())
-    labels = _table(spark, base_dir, "labels").select("doc_id", "quality")
-    model = quality.train_quality_model(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = quality.train_quality_model(docs, _table(spark, base_dir, "labels").where(~held_out()))
     return quality.score_quality(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
