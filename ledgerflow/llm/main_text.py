@@ -197,11 +197,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     kept = pages.drop("text")
     rest = kept.drop("html")
+    columns = rest.columns
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches, "html"):
             found = [main_text(t.decode("utf-8", "replace")) for t in texts]
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in rest.columns), pa.array(found, pa.string())],
-                                             names=[*rest.columns, "text"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in columns), pa.array(found, pa.string())],
+                                             names=[*columns, "text"])
 
     return kept.mapInArrow(extract, extended(rest, "text string"))
