@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, exact_copies, language, licenses, main_text, mixing, quality, url_templates
+from ledgerflow.llm import contamination, exact_copies, language, licenses, main_text, mixing, near_copies, quality, url_templates
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -58,6 +58,11 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classes of documents that share four fifths of their runs of five words."""
+    return near_copies.near_copies(_table(spark, base_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of identical documents, each with the one that stays."""
     found = exact_copies.group_copies(_table(spark, base_dir, "documents"))
