@@ -7,8 +7,8 @@ tree with the wanted probability.  Pairs that meet are verified on their full n-
 and verified pairs form classes.
 
 Texts with equal n-gram sets are joined as one.  In a group that shares a prefix each text
-is first compared with one of the group only; those that this leaves in another class are
-then compared with their neighbours in the tree, as long as that joins any classes.
+is first compared with one of the group only.  Texts that this leaves in different classes
+are then compared with their neighbours in the tree, as long as that joins any classes.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.tables import stored
 from ledgerflow.llm.words import hash_words, mix, text_blocks
 
-#: Neighbours on each side that a text is compared with in the second step.
+#: Neighbours on each side that a text is compared with in the second step, and the rows
+#: of a larger group that are ordered together for it.
 NEIGHBOURS = 3
+GROUP_ROWS = 1_000
 
 
 def matching_depth(threshold: float, trees: int, longest: int, recall: float) -> int:
@@ -56,12 +58,13 @@ def shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame, width: int, trees: int, depth: int) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, content and prefixes.
+    """Per row of ``docs`` (doc_id, text): doc_id, content, prefixes and longer.
 
     ``content`` identifies the set of n-grams; it is null for texts without words.
-    ``prefixes`` has a value for each tree, equal for texts that share a prefix there.
+    ``prefixes`` has a value for each tree, equal for texts that share a prefix of ``depth``
+    there, and ``longer`` one that is equal if they also share the next hash.
     """
-    factors = mix(np.arange(1, trees * depth + 1, dtype=np.uint64)) | np.uint64(1)
+    factors = mix(np.arange(1, trees * (depth + 1) + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches, max_bytes=2 << 20):
@@ -69,21 +72,25 @@ def sketches(docs: DataFrame, width: int, trees: int, depth: int) -> DataFrame:
             filled = np.flatnonzero(np.diff(begins))
             starts = begins[filled]
             prefixes = np.zeros((len(filled), trees), np.uint64)
+            longer = np.zeros((len(filled), trees), np.uint64)
             for k, factor in enumerate(factors if len(filled) else ()):
-                low = np.minimum.reduceat((grams * factor) >> np.uint64(20), starts)
-                prefixes[:, k // depth] = mix(prefixes[:, k // depth] + mix(low + np.uint64(k)))
+                low = mix(np.minimum.reduceat((grams * factor) >> np.uint64(20), starts) + np.uint64(k))
+                if k < trees * depth:
+                    prefixes[:, k // depth] = mix(prefixes[:, k // depth] + low)
+                else:
+                    longer[:, k - trees * depth] = low
             content: list[bytes | None] = [None] * len(texts)
-            keys: list[np.ndarray] = [np.empty(0, np.int64)] * len(texts)
-            for i, own in zip(filled.tolist(), prefixes.view(np.int64)):
+            keys = [[np.empty(0, np.int64)] * len(texts) for _ in range(2)]
+            for j, i in enumerate(filled.tolist()):
                 unique = np.unique(grams[begins[i]:begins[i + 1]])
                 content[i] = np.array([unique.sum(), mix(unique).sum(), len(unique)], np.uint64).tobytes()
-                keys[i] = own
+                keys[0][i], keys[1][i] = prefixes[j].view(np.int64), longer[j].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(content, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "content", "prefixes"])
+                [rows.column("doc_id"), pa.array(content, pa.binary()), *(pa.array(k, pa.list_(pa.int64())) for k in keys)],
+                names=["doc_id", "content", "prefixes", "longer"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sketch, "doc_id long, content binary, prefixes array<long>")
+        sketch, "doc_id long, content binary, prefixes array<long>, longer array<long>")
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -104,7 +111,7 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("left")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("right")), "b"))
     common = F.size(F.array_intersect("left", "right"))
-    return both.where(common >= threshold * (F.size("left") + F.size("right") - common)).select("a", "b")
+    return both.where(common + 1e-9 >= threshold * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
 def classes(links: DataFrame) -> DataFrame:
@@ -142,8 +149,9 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8, trees:
     depth = matching_depth(threshold, trees, longest, recall)
     sketched = stored(sketches(docs, width, trees, depth), "sketches")
     same = sketched.where("content IS NOT NULL").groupBy("content").agg(
-        F.min("doc_id").alias("first_id"), F.first("prefixes").alias("prefixes"))
-    members = stored(same.select("first_id", F.posexplode("prefixes").alias("tree", "prefix")), "forest")
+        F.min("doc_id").alias("first_id"), F.first(F.arrays_zip("prefixes", "longer")).alias("keys"))
+    members = stored(same.select("first_id", F.posexplode("keys").alias("tree", "key")).select(
+        "first_id", "tree", F.col("key.prefixes").alias("prefix"), F.col("key.longer").alias("longer")), "forest")
     groups = members.groupBy("tree", "prefix").agg(F.min("first_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     met = stored(members.join(groups, ["tree", "prefix"]), "prefix-groups")
     pairs = stored(met.where("first_id <> hub").select(F.col("hub").alias("a"), F.col("first_id").alias("b")).distinct(), "pairs")
@@ -154,14 +162,14 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8, trees:
     links = stored(verified(pairs, sets, threshold), "verified")
     found = classes(links)
     while True:
-        # Groups that still span several classes: compare neighbours of different classes.
+        # Compare neighbours in the order of the tree that are in different classes.
         labelled = met.where("n > 2").join(found, met.first_id == found.doc_id, "left").select(
-            "tree", "prefix", "first_id", F.coalesce("class_id", "first_id").alias("class_id"))
-        beside = Window.partitionBy("tree", "prefix").orderBy("class_id", "first_id")
-        mixed = labelled.select("*", *(F.lag(F.struct("first_id", "class_id"), k).over(beside).alias(f"n{k}")
-                                       for k in range(1, NEIGHBOURS + 1)))
-        more = (mixed.select("first_id", "class_id", F.explode(F.array(*(f"n{k}" for k in range(1, NEIGHBOURS + 1)))).alias("other"))
-                .where("other.class_id <> class_id")
+            "tree", "prefix", "longer", F.struct(F.coalesce("class_id", "first_id").alias("class_id"), "first_id").alias("own"),
+            F.pmod(F.xxhash64("tree", "first_id"), F.ceil(F.col("n") / GROUP_ROWS)).alias("part"))
+        beside = Window.partitionBy("tree", "prefix", "part").orderBy("longer", "own.first_id")
+        near = F.array(*(F.lag("own", k).over(beside) for k in range(1, NEIGHBOURS + 1)))
+        more = (labelled.select("own", near.alias("near"))
+                .select("own.first_id", F.explode(F.filter("near", lambda o: o.class_id != F.col("own.class_id"))).alias("other"))
                 .select(F.least("first_id", "other.first_id").alias("a"), F.greatest("first_id", "other.first_id").alias("b"))
                 .distinct().join(pairs, ["a", "b"], "left_anti"))
         more = stored(more, "pairs")
