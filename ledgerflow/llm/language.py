@@ -169,7 +169,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 weight = (counts.min(0) / np.maximum(counts, 1)) ** 8
                 known = letters > 0
                 names[known] = np.array(model.languages, object)[best[known]]
-                scores[known] = (1 / weight.sum(0))[known]
+                scores[known] = 1 / weight.sum(0)[known]
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 names=[*rows.schema.names, "lang_pred", "score"])

@@ -99,9 +99,9 @@ def sample_copies(units: DataFrame, block_rows: int = 5_000) -> DataFrame:
 
     left = units.select("doc_id", "source", "size", F.floor("rate").alias("whole"), (F.col("rate") - F.floor("rate")).alias("p"))
     most = units.groupBy("source").count().agg(F.max("count")).first()[0] or 0
-    decided, level = None, 0
+    decided, level, blocks = None, 0, 2 * most
     while True:
-        blocks = max(1, -(-most // block_rows))
+        blocks = max(1, min(-(-most // block_rows), blocks // 2))
         rows = left.withColumn("order", F.xxhash64("doc_id", F.lit(level)))
         moved = stored(rows.groupBy("source", F.pmod("order", F.lit(blocks)).alias("block"))
                        .applyInPandas(flight(level, blocks == 1), schema), f"mix-level-{level}")
