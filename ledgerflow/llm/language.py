@@ -29,7 +29,8 @@ class LanguageModel:
 
     ``classes`` maps a code point to a character class (0: no letter).  Entry
     ``state + class`` of ``moves`` holds twice the next state, plus 1 where the
-    match ends and a new phrase begins.  States count in steps of the alphabet size.
+    match ends and a new phrase begins.  A letter that the sample lacks begins a phrase, which
+    the next match continues.  States count in steps of the alphabet size.
     """
 
     languages: list[str]
@@ -142,7 +143,7 @@ def phrase_counts(texts: list[bytes], model: LanguageModel) -> tuple[np.ndarray,
     for t in range(length[0] if len(length) else 0):
         n = np.searchsorted(-length, -t)  # stretches longer than t
         move = model.moves[state[:, :n] + codes[start[:n] + t]]
-        phrases[:, :n] += move & 1
+        phrases[:, :n] += move & (t > 0)
         state[:, :n] = move >> 1
     counts = np.stack([np.bincount(owner, p, len(texts)) for p in phrases]) if len(texts) else phrases
     return counts, letters

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from ledgerflow.llm.words import extended, text_blocks
 
 #: Elements whose text is never shown as text.
-_HIDDEN = {"script", "style", "noscript", "template", "iframe", "object", "svg", "head", "select", "textarea", "button"}
+_HIDDEN = {"script", "style", "title", "noscript", "template", "iframe", "object", "svg", "head", "select", "textarea", "button"}
 #: Elements without an end tag.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that stand inside a line of text; all others begin a new block.

@@ -37,7 +37,7 @@ def share_out(sizes: list[int], weights: list[float], most: float) -> list[float
         unit = left / sum(weights[i] for i in open_)
         full = [i for i in open_ if weights[i] * unit > most * sizes[i]]
         for i in full or open_:
-            targets[i] = most * sizes[i] if full else weights[i] * unit
+            targets[i] = float(most * sizes[i]) if full else weights[i] * unit
             left -= targets[i]
         open_ = [i for i in open_ if i not in full] if full else []
     return targets

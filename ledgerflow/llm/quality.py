@@ -89,7 +89,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, texts_per_label: int
     pick = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = (labels.select("doc_id", "quality").where("quality IN (0, 1)").distinct()
               .withColumn("n", F.row_number().over(pick)).where(F.col("n") <= texts_per_label))
-    rows = (docs.where("text IS NOT NULL").join(F.broadcast(picked), "doc_id")
+    rows = (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked), "doc_id")
             .select("quality", "n", F.substring("text", 1, chars_per_text).alias("excerpt"))
             .orderBy("quality", "n", "excerpt").collect())
     dictionaries, rest = {}, []
