@@ -23,24 +23,20 @@ from pyspark.sql import functions as F
 BLOCK = "_block"
 
 
-# Rows per block below which splitting costs more than it spreads.
-MIN_ROWS_PER_BLOCK = 100_000
+# Rows that one task holds of a running aggregate, at any size of the table.
+ROWS_PER_BLOCK = 1_000_000
 
 
 def default_blocks(df: DataFrame) -> int:
-    """Blocks of at least ``MIN_ROWS_PER_BLOCK`` rows, at most one per shuffle
-    partition (the parallelism the cluster is sized for).
+    """Blocks of about ``ROWS_PER_BLOCK`` rows.
 
     Counting the order column of a Parquet scan reads only row-group metadata.
     """
-    cap = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-    rows = df.count()
-    return max(1, min(cap, -(-rows // MIN_ROWS_PER_BLOCK)))
+    return max(1, -(-df.count() // ROWS_PER_BLOCK))
 
 
-def seq_splits(df: DataFrame, col: str = "seq", blocks: int | None = None,
-               rel_error: float = 0.001) -> list[float]:
-    """Split points cutting ``col`` into ``blocks`` ranges of similar row count.
+def seq_splits(df: DataFrame, col: str = "seq", blocks: int | None = None) -> list[float]:
+    """Split points cutting ``col`` into ``blocks`` ranges whose row counts differ by a fifth at most.
 
     Pass the narrowest DataFrame that carries ``col`` (the raw table): only that
     column is read.
@@ -49,7 +45,7 @@ def seq_splits(df: DataFrame, col: str = "seq", blocks: int | None = None,
     if n <= 1:
         return []
     probs = [i / n for i in range(1, n)]
-    points = df.select(F.col(col).cast("double").alias(col)).approxQuantile(col, probs, rel_error)
+    points = df.select(F.col(col).cast("double").alias(col)).approxQuantile(col, probs, 0.1 / n)
     return sorted(set(p for p in points if p is not None))
 
 

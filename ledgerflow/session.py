@@ -49,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
                 "executor can reach before running jobs that write state")
         # Single-machine session without a setting: a private folder of this run.
         path = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 

@@ -1,4 +1,4 @@
-"""Streaming sources of raw topic records (S1).
+"""Streaming sources of raw topic records.
 
 Topics come from Kafka in production; topic dumps (Parquet files landing in a
 folder) use the file source with the same raw schema, which is also how the
@@ -15,11 +15,12 @@ from ledgerflow import schemas as S
 
 def file_topic_stream(spark: SparkSession, folder: str, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one topic table found in ``folder``."""
-    reader = spark.readStream.schema(S.RAW_RECORD).option("pathGlobFilter", f"{table}.parquet")
+    """Stream the Parquet files of one topic table in ``folder``: a single file or a folder of parts."""
+    reader = spark.readStream.schema(S.RAW_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # As a pattern, the path may name a file; a plain path has to be a folder.
+    return reader.parquet(f"{folder}/{{{table}.parquet}}")
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,

@@ -54,7 +54,7 @@ def small(data_dir):
 def small_blocks():
     """Cut the sample tables into several seq blocks, as large tables are."""
     from ledgerflow.operators import ordering
-    saved = ordering.MIN_ROWS_PER_BLOCK
-    ordering.MIN_ROWS_PER_BLOCK = 2_500
+    saved = ordering.ROWS_PER_BLOCK
+    ordering.ROWS_PER_BLOCK = 2_500
     yield
-    ordering.MIN_ROWS_PER_BLOCK = saved
+    ordering.ROWS_PER_BLOCK = saved

@@ -21,6 +21,38 @@ def test_count_job_equals_batch(spark, small):
     assert rows(jobs.company_count_job(spark, small)) == rows(ledger.company_count_job(spark, small))
 
 
+def test_jobs_read_a_table_of_part_files(spark, small, tmp_path):
+    for table in (T.TXN_TABLE, T.CHANGE_TABLE):
+        spark.read.parquet(os.path.join(small, f"{table}.parquet")).repartition(3) \
+            .write.parquet(f"{tmp_path}/{table}.parquet")
+    parts = str(tmp_path)
+    assert rows(jobs.company_count_job(spark, parts)) == rows(ledger.company_count_job(spark, small))
+    assert rows(jobs.merge_changes_into_live_table(spark, parts)) == rows(ledger.latest_by_key(spark, small))
+
+
+def test_counted_and_quarantined_records_cover_the_topic(spark, small, tmp_path):
+    stream = file_topic_stream(spark, small, T.TXN_TABLE)
+    J.run_to_end(J.start_quarantine(stream, str(tmp_path), f"{tmp_path}/_checkpoint"))
+    quarantined = J.read_batches(spark, f"{tmp_path}/quarantine")
+    counted = ledger.company_count_job(spark, small).agg(F.sum(F.col("value").cast("long"))).first()[0]
+    assert quarantined.where("reason = 'missing_company'").count() > 0
+    assert counted + quarantined.count() == ledger.read_topic_records(spark, small).select("seq").distinct().count()
+
+
+def test_older_change_in_a_later_batch_alters_nothing(spark, tmp_path):
+    # Changes made up for the test: key a is updated and b deleted before their first versions arrive again.
+    value = '{"id":%d,"companyId":1,"accountId":2,"debit":%d,"credit":0}'
+    old = [(1, 0, 1, "a", value % (1, 10)), (2, 0, 2, "b", value % (2, 20))]
+    new = [(3, 0, 3, "a", value % (1, 11)), (4, 0, 4, "b", None)]
+    for name, changes in (("1", old), ("2", new), ("3", old)):
+        frame = spark.createDataFrame(changes, "seq long, partition int, offset long, key string, value string")
+        frame.withColumn("ts", F.lit("2024-01-01").cast("timestamp")).select(*[f.name for f in T.S.RAW_RECORD.fields]) \
+            .coalesce(1).write.mode("append").parquet(f"{tmp_path}/{T.CHANGE_TABLE}.parquet")
+        stream = file_topic_stream(spark, str(tmp_path), T.CHANGE_TABLE)
+        J.run_to_end(J.start_merge(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    assert [(r.key, r.seq, int(r.debit)) for r in J.live_table(spark, f"{tmp_path}/out").collect()] == [("a", 3, 11)]
+
+
 def test_merge_job_equals_live_table(spark, small):
     live = jobs.merge_changes_into_live_table(spark, small)
     assert rows(live) == rows(ledger.latest_by_key(spark, small))
