@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -62,15 +63,14 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
     Yields each block with its texts as UTF-8 bytes; a null text is empty.
     """
     for batch in batches:
-        texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
+        column_texts = batch.column(column).cast(pa.binary())
+        sizes = pc.fill_null(pc.binary_length(column_texts), 0).to_pylist()
         at, size = 0, 0
-        for i, text in enumerate(texts):
-            if i > at and size + len(text) > max_bytes:
-                yield batch.slice(at, i - at), texts[at:i]
+        for i, more in enumerate([*sizes, max_bytes]):
+            if i > at and size + more > max_bytes or i == len(sizes) > at:
+                yield batch.slice(at, i - at), [t or b"" for t in column_texts.slice(at, i - at).to_pylist()]
                 at, size = i, 0
-            size += len(text)
-        if texts:
-            yield batch.slice(at), texts[at:]
+            size += more
 
 
 def extended(df: DataFrame, more: str) -> StructType:
