@@ -53,5 +53,10 @@ def group_copies(docs: DataFrame) -> DataFrame:
                 .join(unsure, "id", "left_semi").select(F.col("text_sha256").alias("digest")).distinct())
     keyed = (recipes.join(doubtful, F.col("text_sha256") == F.col("digest"), "left")
              .select("doc_id", "text_sha256", "recipe", F.coalesce("digest", F.lit("")).alias("digest")))
-    groups = keyed.groupBy("recipe", "digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return keyed.join(groups, ["recipe", "digest"]).select("doc_id", "keep_id", "group_size", "text_sha256")
+    # Stored, so that Spark sees the size of both sides and can split a large group of copies.
+    groups = stored(keyed.groupBy("recipe", "digest").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"), "copies")
+    alone = F.col("group_size").isNull()
+    return keyed.join(groups, ["recipe", "digest"], "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"), "text_sha256")
