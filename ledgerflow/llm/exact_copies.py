@@ -49,8 +49,8 @@ def group_copies(docs: DataFrame) -> DataFrame:
               .groupBy("id").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
               .where("low <> high").select("id"))
     # A text that holds such a chunk is told apart by its digest as well.
-    doubtful = (recipes.select("text_sha256", F.explode(F.array_distinct("recipe")).alias("id")).distinct()
-                .join(unsure, "id", "left_semi").select(F.col("text_sha256").alias("digest")).distinct())
+    doubtful = stored(recipes.select("text_sha256", F.explode(F.array_distinct("recipe")).alias("id")).distinct()
+                      .join(unsure, "id", "left_semi").select(F.col("text_sha256").alias("digest")).distinct(), "doubtful")
     keyed = (recipes.join(doubtful, F.col("text_sha256") == F.col("digest"), "left")
              .select("doc_id", "text_sha256", "recipe", F.coalesce("digest", F.lit("")).alias("digest")))
     # Stored, so that Spark sees the size of both sides and can split a large group of copies.
