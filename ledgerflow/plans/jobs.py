@@ -1,8 +1,9 @@
 """The streaming jobs run end to end over a topic dump.
 
-Each function starts its job on the file source of the dump (``availableNow``),
-drains it into sink tables under a fresh folder of the shared checkpoint folder
-and returns the sink's final content.
+Each function starts its job on the file source of the dump (``availableNow``), drains it
+into sink tables under ``folder`` and returns the sink's final content.  Called again with
+the same folder, a job resumes from its checkpoint and reads only what has been added.
+Without one it starts anew in a fresh folder of the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,54 +13,55 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow import schemas as S
+from ledgerflow.plans import ledger
 from ledgerflow.session import new_job_dir
 from ledgerflow.sources import topics as T
+from ledgerflow.streaming import carried as C
 from ledgerflow.streaming import jobs as J
 from ledgerflow.streaming.sources import file_topic_stream
+from ledgerflow.streaming.tables import read_batches, run_to_end
 
 
-def _stream(spark: SparkSession, base: str, table: str) -> DataFrame:
-    return file_topic_stream(spark, base, table)
+def _run(spark: SparkSession, base: str, table: str, start, job: str, folder: str | None, **options) -> str:
+    """Run a job over all there is of ``table`` and return its folder."""
+    out = folder or new_job_dir(spark, job)
+    run_to_end(start(file_topic_stream(spark, base, table), out, os.path.join(out, "_checkpoint"), **options))
+    return out
 
 
-def company_count_job(spark: SparkSession, base: str) -> DataFrame:
+def company_count_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Count job as a stream: the last published count per company."""
-    out = new_job_dir(spark, "company-count")
-    J.run_to_end(J.start_count(_stream(spark, base, T.TXN_TABLE), out,
-                               os.path.join(out, "_checkpoints", "counts")))
-    J.run_to_end(J.start_quarantine(_stream(spark, base, T.TXN_TABLE), out,
-                                    os.path.join(out, "_checkpoints", "quarantine")))
-    return J.latest_counts(spark, out)
+    return C.latest_counts(spark, _run(spark, base, T.TXN_TABLE, C.start_count, "company-count", folder))
 
 
-def ingest_transactions_job(spark: SparkSession, base: str) -> DataFrame:
+def minute_window_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Window job as a stream: every window published so far, as keyed JSON."""
+    out = _run(spark, base, T.TXN_TABLE, C.start_windows, "minute-window", folder)
+    return C.published_windows(spark, out).select("key", "window_start", "value")
+
+
+def periodic_flush_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Flush job as a stream: its account store after the drain that ends the run."""
+    out = _run(spark, base, T.TXN_TABLE, C.start_flush, "periodic-flush", folder)
+    C.drain(spark, out)
+    return C.account_store(spark, out).select("kind", "at", "seq", "key", "ids", "debit", "credit")
+
+
+def ingest_transactions_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Ingest job as a stream: the final content of the typed transaction table."""
-    out = new_job_dir(spark, "ingest")
-    J.run_to_end(J.start_ingest(_stream(spark, base, T.TXN_TABLE), out,
-                                os.path.join(out, "_checkpoints", "ingest")))
-    return J.read_batches(spark, os.path.join(out, "transactions")).select(*J.TYPED_COLUMNS)
+    out = _run(spark, base, T.TXN_TABLE, J.start_ingest, "ingest", folder)
+    return read_batches(spark, os.path.join(out, "transactions")).select(*J.TYPED_COLUMNS)
 
 
-def raw_audit_job(spark: SparkSession, base: str) -> DataFrame:
+def raw_audit_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Listener job as a stream: the audit table."""
-    out = new_job_dir(spark, "raw-audit")
-    J.run_to_end(J.start_audit(_stream(spark, base, T.TXN_TABLE), out,
-                               os.path.join(out, "_checkpoints", "raw-listener")))
-    return J.read_batches(spark, os.path.join(out, "audit")).drop("batch_id")
+    out = _run(spark, base, T.TXN_TABLE, J.start_audit, "raw-audit", folder)
+    return read_batches(spark, os.path.join(out, "audit")).drop("batch_id")
 
 
-def merge_changes_into_live_table(spark: SparkSession, base: str) -> DataFrame:
+def merge_changes_into_live_table(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Merge job as a stream: the live table after the last batch."""
-    out = new_job_dir(spark, "merge")
-    J.run_to_end(J.start_merge(_stream(spark, base, T.CHANGE_TABLE), out,
-                               os.path.join(out, "_checkpoints", "merge")))
-    live = J.live_table(spark, out)
-    if live is None:
-        return spark.createDataFrame([], "key string, seq long, id long, companyId long, "
-                                         "accountId long, debit decimal(28,6), "
-                                         "credit decimal(28,6)")
-    return live
+    return J.live_table(spark, _run(spark, base, T.CHANGE_TABLE, J.start_merge, "merge", folder))
 
 
 def upsert_account_store(spark: SparkSession, base: str) -> DataFrame:
@@ -67,77 +69,35 @@ def upsert_account_store(spark: SparkSession, base: str) -> DataFrame:
 
     The store is rewritten whole from its inputs, so a re-run leaves it equal.
     """
-    from ledgerflow.plans import ledger
-    out = new_job_dir(spark, "account-store")
-    path = os.path.join(out, "account_store")
+    path = os.path.join(new_job_dir(spark, "account-store"), "account_store")
     ledger.upsert_account_store(spark, base).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def application_entry(spark: SparkSession, base: str) -> DataFrame:
-    """Start the count, window and account-book jobs together, each with its own
-    checkpoint, drain them and report rows written per job.
-
-    The window job here is Spark's native event-time window with a 5 s
-    watermark (append mode); the account-book side lands the change topic as a
-    live table.  The exact record-by-record forms are the batch queries.
-    """
-    out = new_job_dir(spark, "application")
-    txn = _stream(spark, base, T.TXN_TABLE)
-    ok = J.records.with_decoded(txn).where(F.col("status") == S.OK)
-    windows = (ok.withWatermark("ts", "5 seconds")
-               .groupBy(F.window("ts", "1 minute"), "companyId", "accountId")
-               .agg(F.count(F.lit(1)).alias("records"), F.sum("debit").alias("debit"),
-                    F.sum("credit").alias("credit")))
-    window_dir = os.path.join(out, "minute_windows")
-
-    def write_windows(batch, batch_id):
-        batch.write.mode("overwrite").parquet(J.batch_folder(window_dir, batch_id))
-
-    queries = [
-        J.start_count(_stream(spark, base, T.TXN_TABLE), out,
-                      os.path.join(out, "_checkpoints", "count")),
-        J._start(windows, os.path.join(out, "_checkpoints", "window"), write_windows),
-        J.start_merge(_stream(spark, base, T.CHANGE_TABLE), out,
-                      os.path.join(out, "_checkpoints", "account-book")),
-    ]
-    for q in queries:
-        J.run_to_end(q)
-    counts = J.latest_counts(spark, out).agg(F.count(F.lit(1)).alias("rows")) \
-        .select(F.lit("count").alias("job"), "rows")
-    wins = spark.read.parquet(window_dir).agg(F.count(F.lit(1)).alias("rows")) \
-        .select(F.lit("window").alias("job"), "rows")
-    live = J.live_table(spark, out)
-    book = (live if live is not None else counts.limit(0)).agg(F.count(F.lit(1)).alias("rows")) \
-        .select(F.lit("account-book").alias("job"), "rows")
-    return counts.unionByName(wins).unionByName(book)
-
-
-def wall_clock_flush_stream(spark: SparkSession, base: str,
-                            period: str = "5 minutes") -> DataFrame:
-    """The flush job on the wall clock of the running job.
-
-    Each micro-batch is stamped with the processing time; account totals
-    accumulate per period of that clock (key ``accountId#companyId``) and every
-    update of a period's totals is published, so a new period restarts from
-    zero.  Returns the last published totals per key and period.
+def application_entry(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Start the count, window and merge jobs together, each with its own folder and
+    checkpoint, drain them and report how many rows each has published."""
+    out = folder or new_job_dir(spark, "application")
+    jobs = {"count": (C.start_count, T.TXN_TABLE), "window": (C.start_windows, T.TXN_TABLE),
+            "account-book": (J.start_merge, T.CHANGE_TABLE)}
+    running = [start(file_topic_stream(spark, base, table), os.path.join(out, name), os.path.join(out, name, "_checkpoint"))
+               for name, (start, table) in jobs.items()]
+    for query in running:
+        run_to_end(query)
+    published = {"count": C.latest_counts(spark, os.path.join(out, "count")),
+                 "window": C.published_windows(spark, os.path.join(out, "window")),
+                 "account-book": J.live_table(spark, os.path.join(out, "account-book"))}
+    count, window, book = (rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("job"), "rows")
+                           for name, rows in published.items())
+    return count.unionByName(window).unionByName(book)
+
+
+def wall_clock_flush_stream(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The flush job on the wall clock of the running job: totals per key and period.
+
+    Returns the flush and drain rows of the account store.
     """
-    from ledgerflow.functions.keys import flush_key
-    from ledgerflow.operators.totals import ordered_ids
-    out = new_job_dir(spark, "wall-clock-flush")
-    ok = J.records.with_decoded(_stream(spark, base, T.TXN_TABLE)) \
-        .where(F.col("status") == S.OK).dropDuplicates(["seq"])
-    stamped = ok.withColumn("clock", F.current_timestamp())
-    totals = stamped.groupBy(F.window("clock", period).alias("period"), "companyId", "accountId") \
-        .agg(ordered_ids().alias("ids"), F.sum("debit").cast(S.TOTAL).alias("debit"),
-             F.sum("credit").cast(S.TOTAL).alias("credit"))
-    sink = os.path.join(out, "account_store")
-
-    def write(batch, batch_id):
-        batch.select(F.col("period.end").alias("at"), flush_key().alias("key"), "ids", "debit",
-                     "credit").write.mode("overwrite").parquet(J.batch_folder(sink, batch_id))
-
-    J.run_to_end(J._start(totals, os.path.join(out, "_checkpoints", "flush"), write, mode="update"))
-    rows = J.read_batches(spark, sink)
-    return rows.groupBy("at", "key").agg(F.max_by(F.struct("ids", "debit", "credit"), "batch_id")
-                                         .alias("v")).select("at", "key", "v.*")
+    out = _run(spark, base, T.TXN_TABLE, C.start_flush, "wall-clock-flush", folder, wall_clock=True)
+    C.drain(spark, out)
+    return C.account_store(spark, out).where("kind <> 'update'") \
+        .select("period_start", "kind", "key", "ids", "debit", "credit")

@@ -210,7 +210,8 @@ def minute_window_job(spark: SparkSession, base: str) -> DataFrame:
 
 def periodic_flush_job(spark: SparkSession, base: str) -> DataFrame:
     """Batch replay of the flush job: update, flush and drain rows."""
-    return emission.periodic_flush(_clocked(spark, base), _seq_splits(spark, base, T.TXN_TABLE))
+    return emission.periodic_flush(_clocked(spark, base), _seq_splits(spark, base, T.TXN_TABLE)) \
+        .drop("period_start")
 
 
 # -- sketches ------------------------------------------------------------------------------

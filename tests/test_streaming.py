@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import changelog
 from ledgerflow.plans import jobs, ledger
 from ledgerflow.sources import topics as T
+from ledgerflow.streaming import carried as C
 from ledgerflow.streaming import jobs as J
 from ledgerflow.streaming.sources import file_topic_stream
+from ledgerflow.streaming.tables import read_batches, run_to_end
 
 
 def rows(df):
@@ -32,8 +34,8 @@ def test_jobs_read_a_table_of_part_files(spark, small, tmp_path):
 
 def test_counted_and_quarantined_records_cover_the_topic(spark, small, tmp_path):
     stream = file_topic_stream(spark, small, T.TXN_TABLE)
-    J.run_to_end(J.start_quarantine(stream, str(tmp_path), f"{tmp_path}/_checkpoint"))
-    quarantined = J.read_batches(spark, f"{tmp_path}/quarantine")
+    run_to_end(C.start_count(stream, str(tmp_path), f"{tmp_path}/_checkpoint"))
+    quarantined = read_batches(spark, f"{tmp_path}/quarantine")
     counted = ledger.company_count_job(spark, small).agg(F.sum(F.col("value").cast("long"))).first()[0]
     assert quarantined.where("reason = 'missing_company'").count() > 0
     assert counted + quarantined.count() == ledger.read_topic_records(spark, small).select("seq").distinct().count()
@@ -49,7 +51,7 @@ def test_older_change_in_a_later_batch_alters_nothing(spark, tmp_path):
         frame.withColumn("ts", F.lit("2024-01-01").cast("timestamp")).select(*[f.name for f in T.S.RAW_RECORD.fields]) \
             .coalesce(1).write.mode("append").parquet(f"{tmp_path}/{T.CHANGE_TABLE}.parquet")
         stream = file_topic_stream(spark, str(tmp_path), T.CHANGE_TABLE)
-        J.run_to_end(J.start_merge(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+        run_to_end(J.start_merge(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
     assert [(r.key, r.seq, int(r.debit)) for r in J.live_table(spark, f"{tmp_path}/out").collect()] == [("a", 3, 11)]
 
 
@@ -86,15 +88,15 @@ def test_ingest_resumes_without_loss_or_doubles(spark, small, split_topic):
             .option("pathGlobFilter", "txn_records.parquet.*").parquet(landing)
 
     _land(spark, os.path.join(split_topic[0], "part1"), landing, "1")
-    J.run_to_end(J.start_ingest(stream(), out, checkpoint))
-    first_run = J.read_batches(spark, os.path.join(out, "transactions")).count()
+    run_to_end(J.start_ingest(stream(), out, checkpoint))
+    first_run = read_batches(spark, os.path.join(out, "transactions")).count()
     _land(spark, os.path.join(split_topic[1], "part2"), landing, "2")
-    J.run_to_end(J.start_ingest(stream(), out, checkpoint))
-    typed = J.read_batches(spark, os.path.join(out, "transactions")).select(*J.TYPED_COLUMNS)
+    run_to_end(J.start_ingest(stream(), out, checkpoint))
+    typed = read_batches(spark, os.path.join(out, "transactions")).select(*J.TYPED_COLUMNS)
     want = ledger.decode_transactions(spark, small).where("status = 'ok'").drop("status")
     assert 0 < first_run < typed.count()
     assert rows(typed) == rows(want)
-    quarantine = J.read_batches(spark, os.path.join(out, "quarantine")).drop("batch_id")
+    quarantine = read_batches(spark, os.path.join(out, "quarantine")).drop("batch_id")
     assert rows(quarantine) == rows(ledger.rejected_records(spark, small))
 
 
@@ -102,3 +104,50 @@ def test_decode_change_stream_keeps_order_of_rules(spark, small):
     stream = file_topic_stream(spark, small, T.CHANGE_TABLE)
     assert stream.isStreaming
     assert "action" in changelog.decode_change_records(stream).columns
+
+
+@pytest.fixture(scope="module")
+def stopped_runs(spark, small, tmp_path_factory):
+    """Folders of three jobs that ran over a topic landing in three parts, each run a new start."""
+    base, out = (str(tmp_path_factory.mktemp(name)) for name in ("landing", "jobs"))
+    raw = spark.read.parquet(os.path.join(small, "txn_records.parquet"))
+    cuts = [-1, *raw.approxQuantile("seq", [0.3, 0.6], 0.0), float("inf")]
+    for low, high in zip(cuts, cuts[1:]):
+        # The first row of each part but the first is a late copy of a record read before.
+        part = raw.where((F.col("seq") > low) & (F.col("seq") <= high)).union(raw.where(F.col("seq") == low))
+        part.write.mode("append").parquet(f"{base}/txn_records.parquet")
+        jobs.company_count_job(spark, base, f"{out}/count")
+        jobs.minute_window_job(spark, base, f"{out}/window")
+        jobs.periodic_flush_job(spark, base, f"{out}/flush")
+    return base, out
+
+
+def test_restarted_counts_equal_one_run(spark, small, stopped_runs):
+    _, out = stopped_runs
+    assert rows(C.latest_counts(spark, f"{out}/count")) == rows(ledger.company_count_job(spark, small))
+
+
+def test_restarted_windows_are_published_once(spark, small, stopped_runs):
+    _, out = stopped_runs
+    published = C.published_windows(spark, f"{out}/window")
+    assert published.select("batch_id").distinct().count() == 3
+    assert rows(published.drop("batch_id")) == rows(ledger.minute_window_job(spark, small))
+    quarantine = read_batches(spark, f"{out}/window/quarantine").drop("batch_id")
+    assert rows(quarantine) == rows(ledger.rejected_records(spark, small))
+
+
+def test_flush_job_equals_batch(spark, small):
+    assert rows(jobs.periodic_flush_job(spark, small)) == rows(ledger.periodic_flush_job(spark, small))
+
+
+def test_stopped_flush_job_drains_every_record_once(spark, small, stopped_runs):
+    base, out = stopped_runs
+    store = C.account_store(spark, f"{out}/flush")
+    assert store.where("stage = 'stop'").select("batch_id").distinct().count() == 3
+    ended = store.where("kind <> 'update'").groupBy("key").agg(F.sum("debit").alias("debit"), F.sum(F.size("ids")).alias("n"))
+    totals = ledger.account_totals(spark, small).select(
+        F.format_string("%s#%s", "accountId", "companyId").alias("key"), "debit", F.size("ids").cast("long").alias("n"))
+    assert rows(ended) == rows(totals)
+    before = rows(store)
+    C.drain(spark, f"{out}/flush")
+    assert rows(C.account_store(spark, f"{out}/flush")) == before
