@@ -2,8 +2,8 @@
 
 Every check is a built-in Spark expression, so decoding stays inside the JVM.
 The payload is parsed once by ``from_json`` into ``VARIANT`` fields, which keep
-each token's JSON type (string or number) and its exact digits; a second, cheap
-streaming pass (``json_object_keys``) lists the field names.
+each token's JSON type (string or number) and, but for numbers that it holds as doubles,
+its exact digits; a second, cheap streaming pass (``json_object_keys``) lists the field names.
 
 Status rules, the first that applies wins:
 
@@ -62,9 +62,21 @@ def _kind_of(type_name: Column, is_null: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
+def _exact_text(value: Column, name: str, kind: Column, text: Column) -> Column:
+    """Text of a field with every digit, also where the variant holds a double.
+
+    A double stands for a number with an exponent or of over 38 digits; its token is then
+    taken from the payload.  Records that can be ok are flat and hold no quoted text but
+    numbers, so the last such token before the first closing brace is the field's value.
+    """
+    token = F.regexp_extract(value, rf'^[^}}]*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(kind == "double", F.coalesce(F.nullif(token, F.lit("")), text)).otherwise(text)
+
+
 def _id_value(v: Column, kind: Column, text: Column) -> Column:
     """Id-like value of a variant: integers, numbers cut toward zero, integer strings."""
-    return (F.when(kind.isin("integer", "decimal", "double"), F.try_variant_get(v, "$", "bigint"))
+    return (F.when(kind.isin("integer", "decimal"), F.try_variant_get(v, "$", "bigint"))
+            .when(kind == "double", text.try_cast("decimal(38,18)").try_cast("bigint"))
             .when((kind == "string") & N.is_integer_text(text), text.try_cast("bigint")))
 
 
@@ -86,6 +98,8 @@ def _stage_fields(df: DataFrame, value: str, fields, id_fields, amount_fields) -
     staged = parsed.select("*", *cols)
     kinds = [_kind_of(F.col(f"_t_{n}"), F.col(f"_n_{n}")).alias(f"_k_{n}") for n in fields]
     staged = staged.select("*", *kinds)
+    staged = staged.withColumns({f"_s_{n}": _exact_text(F.col(value), n, F.col(f"_k_{n}"), F.col(f"_s_{n}"))
+                                 for n in (*id_fields, *amount_fields)})
     out = []
     for name in id_fields:
         out.append(_id_value(F.col("_p")[name], F.col(f"_k_{name}"), F.col(f"_s_{name}"))
