@@ -18,10 +18,11 @@ folds are expressed as aggregates (sums are partially aggregated).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas as S
+from ledgerflow.functions.timeutil import utc_day
 from ledgerflow.operators import ordering
 from ledgerflow.operators.records import with_decoded
 from ledgerflow.operators.totals import ACCOUNT, ordered_ids
@@ -103,6 +104,30 @@ def corrected_account_totals(deltas: DataFrame) -> DataFrame:
         F.sum(_signed("credit")).cast(S.TOTAL).alias("credit"))
 
 
+def touched_accounts(deltas_ts: DataFrame) -> DataFrame:
+    """seq, ts and account of every change to an account's totals, once per account and seq."""
+    return deltas_ts.select("seq", "ts", *ACCOUNT).distinct()
+
+
+def _per_change(deltas_ts: DataFrame, *more: Column) -> DataFrame:
+    """Both halves of a change in one row per account and seq."""
+    return deltas_ts.groupBy(*ACCOUNT, "seq").agg(
+        F.first("ts").alias("ts"), F.sum(_signed("debit")).alias("_d"),
+        F.sum(_signed("credit")).alias("_c"), F.sum("sign").alias("_n"), *more)
+
+
+def _running(per_change: DataFrame, splits: list[float]) -> DataFrame:
+    run = ordering.running_totals(per_change, list(ACCOUNT), splits,
+                                  sums={"debit": "_d", "credit": "_c", "live_ids": "_n"})
+    return run.withColumns({c: F.col(c).cast(S.TOTAL) for c in ("debit", "credit")})
+
+
+def account_balance_updates(deltas_ts: DataFrame, splits: list[float] | None = None) -> DataFrame:
+    """Each touched account's debit, credit and number of ids after each change."""
+    return _running(_per_change(deltas_ts), splits or []) \
+        .select("seq", "ts", *ACCOUNT, "debit", "credit", "live_ids")
+
+
 def account_total_updates(deltas_ts: DataFrame, splits: list[float] | None = None) -> DataFrame:
     """Each touched account's totals after each change (both halves applied).
 
@@ -111,9 +136,8 @@ def account_total_updates(deltas_ts: DataFrame, splits: list[float] | None = Non
     The two halves of a change are collapsed into one row per account and seq,
     so running sums in seq order apply both.  Work is cut into seq blocks (see
     :mod:`ordering`): sums use block prefixes, and the ids after a change at
-    ``s`` are the additions alive at ``s`` taken from the additions of earlier
-    blocks still alive at the block's start plus the block's own additions.
-    A hot account is therefore spread over all blocks.
+    ``s`` are those alive at ``s`` among the additions that live in its block.
+    Ids removed before a block never reach it.
     """
     splits = splits or []
     r = _ranked(deltas_ts)
@@ -125,30 +149,52 @@ def account_total_updates(deltas_ts: DataFrame, splits: list[float] | None = Non
     tl = r.withColumn("_k", key).join(removals, "_k", "left")
     add = F.when(F.col("sign") > 0, F.struct(F.col("seq").alias("o"), F.col("id").alias("v"),
                                              F.col("_removed_at").alias("r")))
-    per = tl.groupBy(*ACCOUNT, "seq").agg(
-        F.first("ts").alias("ts"), F.sum(_signed("debit")).alias("_d"),
-        F.sum(_signed("credit")).alias("_c"), F.max(add).alias("_add"))
-    run = ordering.running_totals(per, list(ACCOUNT), splits, sums={"debit": "_d", "credit": "_c"})
-
-    rows = ordering.assign_blocks(run, splits, "seq").withColumn("_acct", F.struct(*ACCOUNT))
-    removed_block = ordering.assign_blocks(
-        rows.select("_acct", "_block", "_add", F.coalesce("_add.r", "seq").alias("_r")),
-        splits, "_r", "_rblock")
-    born = removed_block.groupBy("_acct", "_block").agg(F.array_sort(F.collect_list(F.when(
-        F.col("_add").isNotNull(), F.struct(
-            F.col("_add.o").alias("o"), F.col("_add.v").alias("v"), F.col("_add.r").alias("r"),
-            F.when(F.col("_add.r").isNotNull(), F.col("_rblock")).alias("rb"))))).alias("_born"))
-    before = Window.partitionBy("_acct").orderBy("_block") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.filter(F.flatten(F.collect_list("_born").over(before)),
-                       lambda x: x["rb"].isNull() | (x["rb"] >= F.col("_block")))
-    blocks = born.select("_acct", "_block", "_born", carried.alias("_carried"))
-    j = rows.join(blocks, ["_acct", "_block"])
-    alive = F.filter(F.concat("_carried", "_born"), lambda x: (x["o"] <= F.col("seq"))
-                     & (x["r"].isNull() | (x["r"] > F.col("seq"))))
-    return j.select("seq", "ts", *ACCOUNT, F.transform(alive, lambda x: x["v"]).alias("ids"),
-                    F.col("debit").cast(S.TOTAL).alias("debit"),
-                    F.col("credit").cast(S.TOTAL).alias("credit"))
+    per = _per_change(tl, F.max(add).alias("_add")).withColumn("_acct", F.struct(*ACCOUNT))
+    rows = ordering.assign_blocks(_running(per.drop("_add"), splits), splits)
+
+    added = per.where("_add IS NOT NULL").select("_acct", "_add", "seq", F.coalesce("_add.r", "seq").alias("_r"))
+    added = ordering.assign_blocks(ordering.assign_blocks(added, splits, "seq", "_from"), splits, "_r", "_to")
+    active = ordering.assign_blocks(per.select("_acct", "seq"), splits).select("_acct", "_block").distinct()
+    present = (F.col("_from") <= F.col("_block")) & (F.col("_add.r").isNull() | (F.col("_to") >= F.col("_block")))
+    blocks = active.join(added, "_acct").where(present).groupBy("_acct", "_block").agg(
+        F.array_sort(F.collect_list("_add")).alias("_present"))
+
+    alive = F.filter("_present", lambda x: (x["o"] <= F.col("seq")) & (x["r"].isNull() | (x["r"] > F.col("seq"))))
+    ids = F.coalesce(F.transform(alive, lambda x: x["v"]), F.array().cast("array<bigint>"))
+    return rows.join(blocks, ["_acct", "_block"], "left") \
+        .select("seq", "ts", *ACCOUNT, ids.alias("ids"), "debit", "credit")
+
+
+def surviving_additions(deltas_ts: DataFrame) -> DataFrame:
+    """The deltas cut down to one addition per id still in an account.
+
+    Folding these rows, and later changes after them, gives the same totals as folding the
+    whole history.  An id's first row carries the amounts of all its rows in the account.
+    """
+    net = Window.partitionBy(*ACCOUNT, "id")
+    r = _ranked(deltas_ts).withColumns({c: F.sum(_signed(c)).over(net) for c in ("debit", "credit")})
+    first = F.col("_rank") == F.col("_retracted") + 1
+    return r.where((F.col("sign") > 0) & (F.col("_rank") > F.col("_retracted"))).select(
+        *[F.when(first, F.col(c)).otherwise(0).cast(S.TOTAL).alias(c) if c in ("debit", "credit") else F.col(c)
+          for c in deltas_ts.columns])
+
+
+def account_balance_by_day(deltas_ts: DataFrame, splits: list[float]) -> DataFrame:
+    """Each account's corrected debit and credit at the end of every UTC day of stream time.
+
+    An account has a row for each day from its first change on; a day without a change to it
+    repeats its balance.  Days on which no account changed have no rows.
+    """
+    clocked = ordering.running_max(deltas_ts, splits, value="ts", out="clock")
+    daily = clocked.groupBy(*ACCOUNT, utc_day("clock").alias("_day")).agg(
+        F.sum(_signed("debit")).alias("_d"), F.sum(_signed("credit")).alias("_c"))
+    by_day = Window.partitionBy(*ACCOUNT).orderBy("_day")
+    balance = daily.select(*ACCOUNT, "_day", F.lead("_day").over(by_day).alias("_next"),
+                           *[F.sum(c).over(by_day).cast(S.TOTAL).alias(n) for c, n in (("_d", "debit"), ("_c", "credit"))])
+    # One row holding the calendar: a date per day of input.
+    calendar = daily.agg(F.array_sort(F.collect_set("_day")).alias("_days"))
+    lasts = F.filter("_days", lambda d: (d >= F.col("_day")) & (F.col("_next").isNull() | (d < F.col("_next"))))
+    return balance.crossJoin(F.broadcast(calendar)).select(F.explode(lasts).alias("day"), *ACCOUNT, "debit", "credit")
 
 
 def key_history(changes: DataFrame) -> DataFrame:

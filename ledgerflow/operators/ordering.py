@@ -17,7 +17,7 @@ to the driver is safe; blocks are assigned with a binary search (``Bucketizer``)
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
@@ -128,30 +128,27 @@ def running_totals(df: DataFrame, keys: list[str], splits: list[float], order: s
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.sum(src).alias(f"_s_{name}") for name, src in sums.items()]
-    if ids:
-        aggs.append(F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"),
-                                                         F.col(ids[0]).alias("v")))).alias("_ids"))
     per_block = b.groupBy("_key", BLOCK).agg(*aggs)
     before = Window.partitionBy("_key").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    pre = [F.col("_key"), F.col(BLOCK), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pn")]
-    pre += [F.sum(f"_s_{name}").over(before).alias(f"_ps_{name}") for name in sums]
-    if ids:
-        pre.append(F.flatten(F.collect_list("_ids").over(before)).alias("_pids"))
-    prefix = per_block.select(*pre)
+    prefix = per_block.select(
+        "_key", BLOCK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pn"),
+        *[F.sum(f"_s_{name}").over(before).alias(f"_ps_{name}") for name in sums])
 
-    joined = b.join(prefix, ["_key", BLOCK])
     inside = Window.partitionBy("_key", BLOCK).orderBy(order) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    outs: list[Column] = []
-    if count_as:
-        outs.append((F.col("_pn") + F.count(F.lit(1)).over(inside)).alias(count_as))
+    outs = [(F.col("_pn") + F.count(F.lit(1)).over(inside)).alias(count_as or "_count")]
     for name, src in sums.items():
         run = F.sum(src).over(inside)
         outs.append(F.when(F.col(f"_ps_{name}").isNull(), run)
                     .otherwise(F.col(f"_ps_{name}") + run).alias(name))
+    result = b.join(prefix, ["_key", BLOCK]).select("_key", BLOCK, *df.columns, *outs)
     if ids:
-        inner = F.transform(F.collect_list(F.struct(F.col(ids[0]).alias("v"))).over(inside),
-                            lambda x: x["v"])
-        outs.append(F.concat(F.transform(F.col("_pids"), lambda x: x["v"]), inner).alias(ids[1]))
-    keep = [c for c in df.columns]
-    return joined.select(*keep, *outs)
+        # One list per key and block, joined last: a row's ids are the first ones of that list.
+        item = F.struct(F.col(order).alias("o"), F.col(ids[0]).alias("v"))
+        lists = b.groupBy("_key", BLOCK).agg(F.array_sort(F.collect_list(item)).alias("_ids"))
+        so_far = F.flatten(F.collect_list("_ids").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+        lists = lists.select("_key", BLOCK, F.transform(so_far, lambda x: x["v"]).alias("_ids"))
+        result = result.join(lists, ["_key", BLOCK]).withColumn(
+            ids[1], F.slice("_ids", F.lit(1), F.col(count_as or "_count").cast("int")))
+    names = [*df.columns, *([count_as] if count_as else []), *sums, *([ids[1]] if ids else [])]
+    return result.select(*names)

@@ -87,6 +87,11 @@ def publish_windows(closed: DataFrame) -> DataFrame:
                          account_json().alias("value"))
 
 
+def publish_releases(releases: DataFrame) -> DataFrame:
+    """Keyed JSON of account totals released by the throttle."""
+    return releases.select("release_seq", account_key().alias("key"), account_json().alias("value"))
+
+
 def lateness_profile(clocked: DataFrame) -> DataFrame:
     """Records per UTC hour of stream time and lateness band."""
     band = (F.when(F.col("behind_ms") < 5_000, "under_5s")

@@ -47,6 +47,12 @@ def periodic_flush_job(spark: SparkSession, base: str, folder: str | None = None
     return C.account_store(spark, out).select("kind", "at", "seq", "key", "ids", "debit", "credit")
 
 
+def account_book_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Account-book job as a stream: every account total released so far, as keyed JSON."""
+    out = _run(spark, base, T.CHANGE_TABLE, C.start_account_book, "account-book", folder)
+    return C.published_account_totals(spark, out).select("release_seq", "key", "value")
+
+
 def ingest_transactions_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Ingest job as a stream: the final content of the typed transaction table."""
     out = _run(spark, base, T.TXN_TABLE, J.start_ingest, "ingest", folder)
@@ -75,18 +81,18 @@ def upsert_account_store(spark: SparkSession, base: str) -> DataFrame:
 
 
 def application_entry(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Start the count, window and merge jobs together, each with its own folder and
+    """Start the count, window and account-book jobs together, each with its own folder and
     checkpoint, drain them and report how many rows each has published."""
     out = folder or new_job_dir(spark, "application")
     jobs = {"count": (C.start_count, T.TXN_TABLE), "window": (C.start_windows, T.TXN_TABLE),
-            "account-book": (J.start_merge, T.CHANGE_TABLE)}
+            "account-book": (C.start_account_book, T.CHANGE_TABLE)}
     running = [start(file_topic_stream(spark, base, table), os.path.join(out, name), os.path.join(out, name, "_checkpoint"))
                for name, (start, table) in jobs.items()]
     for query in running:
         run_to_end(query)
     published = {"count": C.latest_counts(spark, os.path.join(out, "count")),
                  "window": C.published_windows(spark, os.path.join(out, "window")),
-                 "account-book": J.live_table(spark, os.path.join(out, "account-book"))}
+                 "account-book": C.published_account_totals(spark, os.path.join(out, "account-book"))}
     count, window, book = (rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("job"), "rows")
                            for name, rows in published.items())
     return count.unionByName(window).unionByName(book)

@@ -34,15 +34,6 @@ def _shared(spark: SparkSession, key: tuple, build):
     return _SHARED[k]
 
 
-def release_shared(spark: SparkSession) -> None:
-    """Unpersist and forget the tables this session shares between queries."""
-    app = spark.sparkContext.applicationId
-    for k in [k for k in _SHARED if k[0] == app]:
-        value = _SHARED.pop(k)
-        if isinstance(value, DataFrame):
-            value.unpersist()
-
-
 def _raw(spark: SparkSession, base: str, table: str) -> DataFrame:
     return T.read_table(spark, base, table)
 
@@ -231,12 +222,12 @@ def heavy_accounts(spark: SparkSession, base: str) -> DataFrame:
 
 # -- keyed changes -------------------------------------------------------------------------
 
-def _changes(spark: SparkSession, base: str, cutoff: int | None = None) -> DataFrame:
+def _changes(spark: SparkSession, base: str, cutoff: int | None = None, table: str = T.CHANGE_TABLE) -> DataFrame:
     def build():
-        raw = _raw(spark, base, T.CHANGE_TABLE)
+        raw = _raw(spark, base, table)
         return changelog.decode_change_records(raw).drop("value") \
             .persist(StorageLevel.MEMORY_AND_DISK)
-    changes = _shared(spark, ("changes", T.table_path(base, T.CHANGE_TABLE)), build)
+    changes = _shared(spark, ("changes", T.table_path(base, table)), build)
     if cutoff is not None:
         changes = changes.where(F.col("seq") <= cutoff)
     return changes
@@ -269,21 +260,40 @@ def account_total_updates(spark: SparkSession, base: str) -> DataFrame:
     return changelog.account_total_updates(deltas, _seq_splits(spark, base, T.CHANGE_TABLE))
 
 
+def _time_splits(spark: SparkSession, base: str, table: str) -> list[float]:
+    return _shared(spark, ("ts-splits", T.table_path(base, table)), lambda: ordering.seq_splits(
+        _raw(spark, base, table).select(F.unix_micros("ts").alias("t")), "t"))
+
+
 def throttled_account_updates(spark: SparkSession, base: str) -> DataFrame:
-    updates = account_total_updates(spark, base)
-    path = T.table_path(base, T.CHANGE_TABLE)
-    value_splits = _shared(spark, ("ts-splits", path), lambda: ordering.seq_splits(
-        _raw(spark, base, T.CHANGE_TABLE).select(F.unix_micros("ts").alias("t")), "t"))
-    return emission.throttle_updates(updates, _seq_splits(spark, base, T.CHANGE_TABLE),
-                                     value_splits)
+    touched = changelog.touched_accounts(changelog.changelog_deltas(_changes(spark, base), with_ts=True))
+    return emission.throttle_updates(
+        account_total_updates(spark, base), _seq_splits(spark, base, T.CHANGE_TABLE),
+        _time_splits(spark, base, T.CHANGE_TABLE), touched=touched)
+
+
+def hot_account_throttle(spark: SparkSession, base: str) -> DataFrame:
+    """Releases of a topic in which one account takes a third of all changes.
+
+    Shows each account's chain of holds, and how many updates each hold took.
+    """
+    deltas = changelog.changelog_deltas(_changes(spark, base, table=T.BUSY_TABLE), with_ts=True)
+    splits = _seq_splits(spark, base, T.BUSY_TABLE)
+    holds = emission.account_holds(changelog.touched_accounts(deltas), splits, _time_splits(spark, base, T.BUSY_TABLE))
+    released = emission.held_totals(holds.where("release_seq IS NOT NULL"),
+                                    changelog.account_balance_updates(deltas, splits))
+    return released.select("release_seq", "companyId", "accountId", "debit", "credit", "live_ids",
+                           "hold", "first_seq", "updates")
+
+
+def account_balance_by_day(spark: SparkSession, base: str) -> DataFrame:
+    deltas = changelog.changelog_deltas(_changes(spark, base), with_ts=True)
+    return changelog.account_balance_by_day(deltas, _seq_splits(spark, base, T.CHANGE_TABLE))
 
 
 def account_book_job(spark: SparkSession, base: str) -> DataFrame:
     """Batch replay of the account-book job: each release as keyed JSON."""
-    rel = throttled_account_updates(spark, base)
-    from ledgerflow.functions.keys import account_key
-    return rel.select("release_seq", account_key().alias("key"),
-                      windows.account_json().alias("value"))
+    return windows.publish_releases(throttled_account_updates(spark, base))
 
 
 def key_history(spark: SparkSession, base: str) -> DataFrame:
@@ -318,6 +328,14 @@ def latest_published_totals(spark: SparkSession, base: str) -> DataFrame:
     return published.latest_published_totals(decode_account_records(spark, base))
 
 
+def roll_forward_account_totals(spark: SparkSession, base: str) -> DataFrame:
+    return published.roll_forward(latest_published_totals(spark, base), account_totals(spark, base))
+
+
+def published_total_movements(spark: SparkSession, base: str) -> DataFrame:
+    return published.published_movements(decode_account_records(spark, base))
+
+
 def upsert_account_store(spark: SparkSession, base: str) -> DataFrame:
     return published.upsert_account_store(latest_published_totals(spark, base),
                                           corrected_account_totals(spark, base))

@@ -17,6 +17,7 @@ from ledgerflow import schemas as S
 # Table names of the ledger's topics and their topic names.
 TXN_TABLE = "txn_records"
 CHANGE_TABLE = "txn_change_records"
+BUSY_TABLE = "busy_change_records"
 ACCOUNT_TOTAL_TABLE = "account_total_records"
 COMMITS_TABLE = "offset_commits"
 TOPIC_TABLES = {"ledger.txn": TXN_TABLE, "ledger.txn-changes": CHANGE_TABLE}
@@ -27,18 +28,9 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read a topic dump with the fixed raw schema (no inference).
-
-    A dump written as a few large row groups yields fewer scan splits than the
-    cluster has cores; decoding is the expensive step, so such a scan is spread
-    round-robin first.  Large dumps already have many splits and are read as is.
-    """
+    """Read a topic dump with the fixed raw schema (no inference)."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in S.RAW_RECORD.fields]
-    df = spark.read.parquet(path).select(*cols)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return spark.read.parquet(path).select(*cols)
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:

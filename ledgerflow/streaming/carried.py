@@ -1,7 +1,7 @@
 """Streaming jobs that carry tables from one micro-batch to the next.
 
-Count, window and flush jobs keep what they need of the past (stream time, open windows,
-pending totals, counts) in tables with one folder per micro-batch.  Batch ``n`` reads what
+The jobs keep what they need of the past (stream time, open windows, pending totals, counts,
+live keys, held values) in tables with one folder per micro-batch.  Batch ``n`` reads what
 the last batch before it wrote, so a batch that is run again writes the same content, and a
 job started again on the same folder goes on where it stopped.
 
@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow import schemas as S
 from ledgerflow.functions.keys import company_key
 from ledgerflow.functions.timeutil import epoch_ms
-from ledgerflow.operators import emission, ordering, records, windows
+from ledgerflow.operators import changelog, emission, ordering, records, windows
+from ledgerflow.operators.totals import ACCOUNT
 from ledgerflow.streaming.tables import batch_folder, batch_ids, last_batch, read_batches, start_job
 
 QUARANTINE_COLUMNS = ["seq", "partition", "offset", "ts", "key", "value", "reason"]
@@ -45,12 +46,12 @@ def progress(spark: SparkSession, table_dir: str, before: int | None = None) ->
 class _Batch:
     """The new records of a micro-batch, decoded once."""
 
-    def __init__(self, batch: DataFrame, batch_id: int, table_dir: str):
+    def __init__(self, batch: DataFrame, batch_id: int, table_dir: str, decode=records.with_decoded):
         self.spark, self.id, self.dir = batch.sparkSession, batch_id, table_dir
         self.before = progress(self.spark, table_dir, batch_id)
         if self.before.seq is not None:
             batch = batch.where(F.col("seq") > self.before.seq)
-        self.records = records.with_decoded(batch).dropDuplicates(["seq"]).persist()
+        self.records = decode(batch).dropDuplicates(["seq"]).persist()
         ok_time = F.when(F.col("status") == S.OK, F.unix_micros("ts"))
         reached = self.records.agg(F.max("seq"), F.max(ok_time)).first()
         self.after = Progress(*(max((v for v in pair if v is not None), default=None)
@@ -201,3 +202,61 @@ def drain(spark: SparkSession, table_dir: str, period_ms: int = emission.FLUSH_M
 def account_store(spark: SparkSession, table_dir: str) -> DataFrame:
     """All rows of the flush job's account store, with ``batch_id`` and ``stage``."""
     return read_batches(spark, os.path.join(table_dir, "account_store"))
+
+
+def start_account_book(raw_changes: DataFrame, table_dir: str, checkpoint: str, hold_ms: int = emission.HOLD_MS,
+                       available_now: bool = True) -> StreamingQuery:
+    """Account-book job: publishes corrected account totals, at most once per ``hold_ms`` and account.
+
+    Carried on are the live value of each key, the ids still in each account with their amounts,
+    stream time, and each held value with the time its hold began.  Rejected payloads go to the
+    quarantine.
+    """
+    def write(frame: DataFrame, batch_id: int) -> None:
+        b = _Batch(frame, batch_id, table_dir, changelog.decode_change_records)
+        b.quarantine(b.records.where(~F.col("status").isin(S.OK, S.TOMBSTONE) | F.col("key").isNull()),
+                     F.when(F.col("key").isNull(), "missing_key").otherwise(F.col("status")))
+        since = -1 if b.before.seq is None else b.before.seq
+
+        changes = changelog.effective_changes(b.records).select("seq", "ts", "key", "action", *changelog.VALUE)
+        live = b.carried("live_keys")
+        if live is not None:
+            changes = changes.unionByName(live)
+        b.write(changes.groupBy("key").agg(F.max_by(F.struct(*[c for c in changes.columns if c != "key"]), "seq").alias("l"))
+                .select("key", "l.*").where(F.col("action") == changelog.UPSERT), "live_keys")
+        b.write(changelog.changelog_deltas(changes, with_ts=True).where(F.col("seq") > since), "deltas")
+        deltas = last_batch(b.spark, os.path.join(table_dir, "deltas"), batch_id + 1)
+        touched = changelog.touched_accounts(deltas)
+
+        history, entries = deltas, b.carried("account_ids")
+        if entries is not None:
+            account = F.struct(*ACCOUNT).alias("_account")
+            history = entries.unionByName(deltas)
+            deltas = entries.withColumn("_account", account) \
+                .join(touched.select(account).distinct(), "_account", "left_semi").drop("_account").unionByName(deltas)
+        b.write(changelog.surviving_additions(history), "account_ids")
+
+        splits = b.splits()
+        updates = changelog.account_total_updates(deltas, splits).where(F.col("seq") > since)
+        held = b.carried("held")
+        if held is not None:
+            updates, touched = updates.unionByName(held), touched.unionByName(held.select(touched.columns))
+        time_splits = ordering.seq_splits(b.records.select(F.unix_micros("ts").alias("t")), "t")
+        holds = emission.account_holds(touched, splits, time_splits, hold_ms, b.before.clock_us)
+        b.write(emission.held_totals(holds, updates), "holds")
+        holds = last_batch(b.spark, os.path.join(table_dir, "holds"), batch_id + 1)
+        b.write(windows.publish_releases(holds.where("release_seq IS NOT NULL")), "account_totals")
+        # The held value stands for the update that began the hold, so that its end stays the same.
+        b.write(holds.where("release_seq IS NULL").select(
+            F.col("first_seq").alias("seq"), F.timestamp_micros("first_us").alias("ts"), *ACCOUNT,
+            "ids", "debit", "credit"), "held")
+        reached = touched.agg(F.max(F.unix_micros("ts"))).first()[0]
+        b.after = b.after._replace(clock_us=max((t for t in (b.before.clock_us, reached) if t is not None), default=None))
+        b.finish()
+
+    return start_job(raw_changes, checkpoint, write, available_now=available_now)
+
+
+def published_account_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every release of the account-book job: release_seq, key, value and its ``batch_id``."""
+    return read_batches(spark, os.path.join(table_dir, "account_totals"))

@@ -151,3 +151,18 @@ def test_stopped_flush_job_drains_every_record_once(spark, small, stopped_runs):
     before = rows(store)
     C.drain(spark, f"{out}/flush")
     assert rows(C.account_store(spark, f"{out}/flush")) == before
+
+
+def test_restarted_account_book_equals_one_run(spark, small, tmp_path):
+    base, out = f"{tmp_path}/landing", f"{tmp_path}/book"
+    raw = spark.read.parquet(os.path.join(small, "txn_change_records.parquet"))
+    cuts = [-1, *raw.approxQuantile("seq", [0.4, 0.7], 0.0), float("inf")]
+    for low, high in zip(cuts, cuts[1:]):
+        raw.where((F.col("seq") > low) & (F.col("seq") <= high)).write.mode("append") \
+            .parquet(f"{base}/txn_change_records.parquet")
+        released = jobs.account_book_job(spark, base, out)
+    assert rows(released) == rows(ledger.account_book_job(spark, small))
+    quarantine = read_batches(spark, f"{out}/quarantine")
+    rejected = ledger.decode_change_records(spark, small).where("key IS NULL OR status NOT IN ('ok', 'tombstone')")
+    assert rows(quarantine.select("seq")) == rows(rejected.select("seq"))
+    assert quarantine.where("value IS NULL AND reason <> 'missing_key'").count() == 0
