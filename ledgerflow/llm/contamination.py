@@ -126,7 +126,8 @@ def find_phrases(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFram
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = shared.value
         for batch in batches:
-            for segment in batch.to_pylist():
+            # Segments are large: only one at a time is copied out of the batch.
+            for (segment,) in (batch.slice(i, 1).to_pylist() for i in range(batch.num_rows)):
                 sizes = np.array(segment["n_words"], np.int64)
                 phrase, doc, start = _search(segment, phrases, slack)
                 items, starts, ends = ([[] for _ in sizes] for _ in range(3))
