@@ -1,14 +1,13 @@
-"""Near copies: an n-gram Jaccard join over a MinHash LSH forest.
+"""Near copies: an n-gram Jaccard join over MinHash prefixes.
 
-Every text gets a signature of minimum hashes over its word n-grams.  Each tree of the
-forest orders the texts by its own part of the signature, so texts with a long common
-prefix stand together.  Prefixes are shortened until pairs at the threshold meet in some
-tree with the wanted probability.  Pairs that meet are verified on their full n-gram sets,
-and verified pairs form classes.
+Every text gets a signature of minimum hashes over its word n-grams, cut into one prefix for
+each tree.  Texts that share a prefix in any tree are candidates.  The length of the prefixes
+is the longest at which pairs at the threshold meet with the wanted probability.
 
-Texts with equal n-gram sets are joined as one.  In a group that shares a prefix each text
-is first compared with one of the group only.  Texts that this leaves in different classes
-are then compared with their neighbours in the tree, as long as that joins any classes.
+Texts with equal n-gram sets are joined as one.  Every pair of other texts that share a prefix
+is verified on the full n-gram sets, and verified pairs form classes.  Large groups are cut
+into parts that are compared two by two, each in a task of its own, which returns the number
+of links of each text and what they connect, not the pairs.
 """
 
 from __future__ import annotations
@@ -17,16 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import stored
 from ledgerflow.llm.words import hash_words, mix, text_blocks
 
-#: Neighbours on each side that a text is compared with in the second step, and the rows
-#: of a larger group that are ordered together for it.
-NEIGHBOURS = 3
-GROUP_ROWS = 1_000
+#: N-grams in a part of a group; two parts are compared in memory at a time.
+PART_GRAMS = 200_000
+#: N-grams that are columns of a matrix at a time when texts are compared.
+COLUMNS = 4_096
 
 
 def matching_depth(threshold: float, trees: int, longest: int, recall: float) -> int:
@@ -58,13 +57,13 @@ def shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame, width: int, trees: int, depth: int) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, content, prefixes and longer.
+    """Per row of ``docs`` (doc_id, text): doc_id, content, size and prefixes.
 
-    ``content`` identifies the set of n-grams; it is null for texts without words.
-    ``prefixes`` has a value for each tree, equal for texts that share a prefix of ``depth``
-    there, and ``longer`` one that is equal if they also share the next hash.
+    ``content`` identifies the set of n-grams and is null for texts without words; ``size`` is
+    the number of n-grams with repeats.  ``prefixes`` has a value for each tree, equal for texts that share a
+    prefix of ``depth`` there.
     """
-    factors = mix(np.arange(1, trees * (depth + 1) + 1, dtype=np.uint64)) | np.uint64(1)
+    factors = mix(np.arange(1, trees * depth + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches, max_bytes=2 << 20):
@@ -72,46 +71,99 @@ def sketches(docs: DataFrame, width: int, trees: int, depth: int) -> DataFrame:
             filled = np.flatnonzero(np.diff(begins))
             starts = begins[filled]
             prefixes = np.zeros((len(filled), trees), np.uint64)
-            longer = np.zeros((len(filled), trees), np.uint64)
             for k, factor in enumerate(factors if len(filled) else ()):
                 low = mix(np.minimum.reduceat((grams * factor) >> np.uint64(20), starts) + np.uint64(k))
-                if k < trees * depth:
-                    prefixes[:, k // depth] = mix(prefixes[:, k // depth] + low)
-                else:
-                    longer[:, k - trees * depth] = low
+                prefixes[:, k // depth] = mix(prefixes[:, k // depth] + low)
             content: list[bytes | None] = [None] * len(texts)
-            keys = [[np.empty(0, np.int64)] * len(texts) for _ in range(2)]
+            sizes = np.zeros(len(texts), np.int64)
+            keys = [np.empty(0, np.int64)] * len(texts)
             for j, i in enumerate(filled.tolist()):
                 unique = np.unique(grams[begins[i]:begins[i + 1]])
                 content[i] = np.array([unique.sum(), mix(unique).sum(), len(unique)], np.uint64).tobytes()
-                keys[0][i], keys[1][i] = prefixes[j].view(np.int64), longer[j].view(np.int64)
+                sizes[i], keys[i] = begins[i + 1] - begins[i], prefixes[j].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(content, pa.binary()), *(pa.array(k, pa.list_(pa.int64())) for k in keys)],
-                names=["doc_id", "content", "prefixes", "longer"])
+                [rows.column("doc_id"), pa.array(content, pa.binary()), pa.array(sizes), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "content", "size", "prefixes"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sketch, "doc_id long, content binary, prefixes array<long>, longer array<long>")
+        sketch, "doc_id long, content binary, size long, prefixes array<long>")
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """The distinct n-gram hashes of every row of ``docs`` (doc_id, text), as doc_id and grams."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_blocks(batches, max_bytes=2 << 20):
-            grams, begins = shingles(texts, width)
-            own = [np.unique(grams[a:b]).view(np.int64) for a, b in zip(begins, begins[1:])]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(own, pa.list_(pa.int64()))],
-                                             names=["doc_id", "grams"])
-
-    return docs.mapInArrow(sets, "doc_id long, grams array<long>")
+def shared_grams(grams: np.ndarray, begins: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of n-grams that each text of ``left`` shares with each of ``right``.
 
+    Text i has the distinct n-grams from ``begins[i]`` to ``begins[i + 1]``.
+    """
+    text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    _, column, uses = np.unique(grams, return_inverse=True, return_counts=True)
+    repeated = uses > 1
+    kept = repeated[column]
+    text, column = text[kept], (np.cumsum(repeated) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(repeated.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        has = np.zeros((len(begins) - 1, min(COLUMNS, int(column[b - 1]) - first + 1)), np.float32)
+        has[text[a:b], column[a:b] - first] = 1
+        common += has[left] @ has[right].T
+    return common
+
+
+def connected(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it is connected with."""
+    first = np.full(len(links), -1)
+    for i in range(len(links)):
+        reached = np.array([i]) if first[i] < 0 else np.empty(0, np.int64)
+        while len(reached):
+            first[reached] = i
+            reached = np.flatnonzero(links[reached].any(axis=0) & (first < 0))
+    return first
+
+
+def compared(parts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Verify all pairs between two parts of a group, or within one if both are the same.
+
+    ``parts`` has tree, low and high (the two parts) and texts, an array of doc_id, part,
+    prefixes and text.  Returns for each text with a link its doc_id, root, the smallest
+    doc_id that its links connect it with here, and n, the number of its links.  A pair that
+    meets in several trees is counted in the first of them.
+    """
 
-def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose n-gram sets have a Jaccard similarity of ``threshold`` or more."""
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("left")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("right")), "b"))
-    common = F.size(F.array_intersect("left", "right"))
-    return both.where(common + 1e-9 >= threshold * (F.size("left") + F.size("right") - common)).select("a", "b")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                tree, low, high = (batch.column(c)[k].as_py() for c in ("tree", "low", "high"))
+                rows = pa.RecordBatch.from_struct_array(batch.column("texts")[k].values)
+                ids, part = (rows.column(c).to_numpy() for c in ("doc_id", "part"))
+                keys = rows.column("prefixes").flatten().to_numpy().reshape(len(ids), -1)
+                left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+                if not len(left) or not len(right):
+                    continue
+                grams, ends = shingles(rows.column("text").cast(pa.binary()).to_pylist(), width)
+                sets = [np.unique(grams[a:b]) for a, b in zip(ends, ends[1:])]
+                begins = np.append(0, np.cumsum([len(s) for s in sets]))
+                common = shared_grams(np.concatenate(sets), begins, left, right)
+                sizes = np.diff(begins)
+                either = sizes[left][:, None] + sizes[right] - common
+                similar = (common + 1e-9 >= threshold * either) & (ids[left][:, None] != ids[right])
+                counted = similar.copy()
+                for earlier in range(tree):
+                    counted &= keys[left, earlier][:, None] != keys[right, earlier]
+                links = np.zeros((len(ids), len(ids)), bool)
+                links[np.ix_(left, right)] = similar
+                links |= links.T
+                n = np.zeros(len(ids), np.int64)
+                n[left] += counted.sum(axis=1)
+                if low != high:
+                    n[right] += counted.sum(axis=0)
+                order = np.argsort(ids)
+                root = np.empty(len(ids), np.int64)
+                root[order] = ids[order][connected(links[np.ix_(order, order)])]
+                linked = links.any(axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(c[linked]) for c in (ids, root, n)], names=["doc_id", "root", "n"])
+
+    return parts.select("tree", "low", "high", "texts").mapInArrow(compare, "doc_id long, root long, n long")
 
 
 def classes(links: DataFrame) -> DataFrame:
@@ -141,45 +193,38 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8, trees:
 
     Two texts are linked if their sets of ``width``-word runs have a Jaccard similarity of at
     least ``threshold``; a class is what links connect.  Returns one row per row of ``docs``:
-    doc_id, class_id (smallest doc_id of the class) and n_links (distinct other documents it
-    was compared with and found similar, or that have the same n-grams; copies count through
-    the smallest doc_id among them).  Texts without words stand alone.  Rows with the same
-    doc_id are taken for one document.
+    doc_id, class_id (smallest doc_id of the class) and n_links (number of other texts that it
+    is linked to, where documents with the same n-grams are one text, and one more if such a
+    document has a smaller doc_id).  Texts without words stand alone.  Rows with the same
+    doc_id are taken for one document.  A pair just at the threshold is found with a
+    probability of ``recall`` or more, a closer one with a higher one.
     """
     depth = matching_depth(threshold, trees, longest, recall)
     sketched = stored(sketches(docs, width, trees, depth), "sketches")
-    same = sketched.where("content IS NOT NULL").groupBy("content").agg(
-        F.min("doc_id").alias("first_id"), F.first(F.arrays_zip("prefixes", "longer")).alias("keys"))
-    members = stored(same.select("first_id", F.posexplode("keys").alias("tree", "key")).select(
-        "first_id", "tree", F.col("key.prefixes").alias("prefix"), F.col("key.longer").alias("longer")), "forest")
-    groups = members.groupBy("tree", "prefix").agg(F.min("first_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    met = stored(members.join(groups, ["tree", "prefix"]), "prefix-groups")
-    pairs = stored(met.where("first_id <> hub").select(F.col("hub").alias("a"), F.col("first_id").alias("b")).distinct(), "pairs")
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropDuplicates(["doc_id"])
-    wanted = met.select(F.col("first_id").alias("doc_id")).distinct()
-    sets = stored(shingle_sets(texts.join(wanted, "doc_id", "left_semi"), width), "shingle-sets")
-    links = stored(verified(pairs, sets, threshold), "verified")
-    found = classes(links)
-    while True:
-        # Compare neighbours in the order of the tree that are in different classes.
-        labelled = met.where("n > 2").join(found, met.first_id == found.doc_id, "left").select(
-            "tree", "prefix", "longer", F.struct(F.coalesce("class_id", "first_id").alias("class_id"), "first_id").alias("own"),
-            F.pmod(F.xxhash64("tree", "first_id"), F.ceil(F.col("n") / GROUP_ROWS)).alias("part"))
-        beside = Window.partitionBy("tree", "prefix", "part").orderBy("longer", "own.first_id")
-        near = F.array(*(F.lag("own", k).over(beside) for k in range(1, NEIGHBOURS + 1)))
-        more = (labelled.select("own", near.alias("near"))
-                .select("own.first_id", F.explode(F.filter("near", lambda o: o.class_id != F.col("own.class_id"))).alias("other"))
-                .select(F.least("first_id", "other.first_id").alias("a"), F.greatest("first_id", "other.first_id").alias("b"))
-                .distinct().join(pairs, ["a", "b"], "left_anti"))
-        more = stored(more, "pairs")
-        new = stored(verified(more, sets, threshold), "verified")
-        if new.isEmpty():
-            break
-        pairs, links = pairs.union(more), links.union(new)
-        found = classes(links)
-
-    ends = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("n"))
+    same = stored(sketched.where("content IS NOT NULL").groupBy("content").agg(
+        F.min("doc_id").alias("first_id"), F.max("size").alias("size"), F.first("prefixes").alias("prefixes")), "contents")
+    members = stored(same.select("first_id", "size", F.posexplode("prefixes").alias("tree", "prefix")), "forest")
+    # Texts that meet in several trees without any others are compared in the first only.
+    mark = F.bit_xor(F.xxhash64("first_id"))
+    groups = members.groupBy("tree", "prefix").agg(
+        F.count("*").alias("n"), F.min("first_id").alias("low_id"), F.max("first_id").alias("high_id"), mark.alias("mark"),
+        F.ceil(F.sum("size") / PART_GRAMS).cast("int").alias("n_parts")).where("n > 1")
+    groups = groups.groupBy("n", "low_id", "high_id", "mark").agg(F.min(F.struct("tree", "prefix", "n_parts")).alias("group"))
+    met = stored(members.join(groups.select("group.*"), ["tree", "prefix"]).select(
+        F.col("first_id").alias("doc_id"), "tree", "prefix", "n_parts",
+        F.pmod(F.xxhash64("first_id", "tree"), F.col("n_parts")).cast("int").alias("part")), "prefix-groups")
+
+    wanted = stored(same.select(F.col("first_id").alias("doc_id"), "prefixes").join(
+        met.select("doc_id").distinct(), "doc_id", "left_semi"), "wanted")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    other = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+    parts = (met.withColumn("other", other).join(texts, "doc_id")
+             .groupBy("tree", "prefix", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+             .agg(F.collect_list(F.struct("doc_id", "part", "prefixes", "text")).alias("texts")))
+    links = stored(compared(parts, width, threshold), "links")
+    found = classes(links.select(F.col("root").alias("a"), F.col("doc_id").alias("b")))
+
+    ends = links.groupBy(F.col("doc_id").alias("a")).agg(F.sum("n").alias("n"))
     copies = same.select("content", "first_id").join(found, F.col("first_id") == found.doc_id, "left").join(
         ends, F.col("first_id") == ends.a, "left").select(
         "content", "first_id", F.coalesce("class_id", "first_id").alias("class_id"), F.coalesce("n", F.lit(0)).alias("n"))

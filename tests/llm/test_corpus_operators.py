@@ -94,7 +94,7 @@ def brute_classes(rows, width=5, threshold=0.8):
 
 
 def test_near_copies(docs, rows, no_docs, monkeypatch):
-    monkeypatch.setattr(near_copies, "GROUP_ROWS", 25)
+    monkeypatch.setattr(near_copies, "PART_GRAMS", 5_000)
     found = near_copies.near_copies(docs).collect()
     assert len(found) == len(rows)
     assert {r.doc_id: r.class_id for r in found} == brute_classes(rows)
@@ -102,6 +102,25 @@ def test_near_copies(docs, rows, no_docs, monkeypatch):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_near_copies_of_one_original(spark, monkeypatch):
+    """Variants that resemble a common original, but not each other, are all in its class."""
+    monkeypatch.setattr(near_copies, "PART_GRAMS", 10_000)
+    monkeypatch.setattr(near_copies, "COLUMNS", 100)
+    rng = random.Random(8)
+    original = invented(rng, 400).split()
+    texts = {100: original}
+    for i in [*range(100), *range(101, 201)]:
+        texts[i] = list(original)
+        for at in rng.sample(range(0, 400, 6), 8):
+            texts[i][at] = f"changed{i}"
+    alike = invented(rng, 300).split()
+    for i in range(300, 400):  # every one resembles all others
+        texts[i] = [*alike, f"end{i}"]
+    rows = [(i, " ".join(words)) for i, words in texts.items()]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: 0 if i < 300 else 300 for i in texts}
+
+
 def test_matching_depth_shortens_until_recall_is_reached():
     assert near_copies.matching_depth(0.99, 20, 8, 0.99) == 8
     depth = near_copies.matching_depth(0.8, 20, 8, 0.999)
