@@ -102,7 +102,7 @@ def test_near_copies(docs, rows, no_docs, monkeypatch):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
-def test_near_copies_of_one_original(spark, monkeypatch):
+def test_near_copies_of_one_original_and_their_links(spark, monkeypatch):
     """Variants that resemble a common original, but not each other, are all in its class."""
     monkeypatch.setattr(near_copies, "PART_GRAMS", 10_000)
     monkeypatch.setattr(near_copies, "COLUMNS", 100)
@@ -119,6 +119,10 @@ def test_near_copies_of_one_original(spark, monkeypatch):
     rows = [(i, " ".join(words)) for i, words in texts.items()]
     found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in found} == {i: 0 if i < 300 else 300 for i in texts}
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in texts.items()}
+    links = {i: sum(i != j and len(a & b) >= 0.8 * len(a | b) for j, b in sets.items()) for i, a in sets.items()}
+    assert links[100] == 200 and sum(links[i] for i in range(100)) < 1_000 and links[350] == 99
+    assert {r.doc_id: r.n_links for r in found} == links
 
 
 def test_matching_depth_shortens_until_recall_is_reached():
