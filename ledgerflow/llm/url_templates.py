@@ -3,9 +3,10 @@
 The paths of a host form a tree of segments.  A segment that takes too many values for
 the number of its pages, or that holds a digit, is generalised to a wildcard.  So is one
 whose share of blocked pages is about that of its siblings, which merges such branches.
-Pages under a rule are the labelled ones.  The purity of a template, the share of blocked
-pages among its labelled ones, smoothed by the overall share, decides about its pages
-that no rule covers.
+Pages under a rule are the labelled ones, and only they count for these shares.  The purity
+of a template, the share of blocked pages among its labelled ones, smoothed towards a fixed
+neutral share, decides about its pages that no rule covers.  A template without labelled
+pages blocks nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import stored
 
+#: Purity of a template without labelled pages.
+NEUTRAL = 0.5
 #: Segments that a template tells apart; the rest of a longer path is one wildcard.
 DEPTH = 4
 
@@ -47,36 +50,40 @@ def path_templates(pages: DataFrame, max_values: int = 20, max_share: float = 0.
 
     ``blocked`` is null where no rule applies.  A segment with over ``max_values`` values, and
     over ``max_share`` values a page, is variable.  A branch stays apart if its share of blocked
-    pages differs from its parent's by over ``deviations`` standard errors.  The overall share
-    counts like ``prior_pages`` labelled pages.  Returns host, segments, template and purity.
+    pages, among the labelled ones, differs from that of its siblings by over ``deviations``
+    standard errors; one without labelled pages stays apart.  ``NEUTRAL`` counts like
+    ``prior_pages`` labelled pages.  Returns host, segments, template, purity and
+    n_labelled, the labelled pages of the template.
     """
     leaves = stored(pages.groupBy("host", "segments").agg(
         F.count("*").alias("pages"), F.count("blocked").alias("labelled"),
         F.count(F.when(F.col("blocked"), 1)).alias("blocked")), "url-leaves")
     steps = leaves.select("*", F.posexplode("segments").alias("level", "segment")).withColumn(
         "parent", F.slice("segments", 1, F.col("level")))
-    branches = steps.groupBy("host", "parent", "segment").agg(F.sum("pages").alias("n"), F.sum("blocked").alias("bad"))
+    branches = steps.groupBy("host", "parent", "segment").agg(F.sum("pages").alias("n"), F.sum("labelled").alias("known"), F.sum("blocked").alias("bad"))
     parents = branches.groupBy("host", "parent").agg(
-        F.count("*").alias("n_values"), F.sum("n").alias("n_all"), F.sum("bad").alias("bad_all"))
-    share = F.col("bad_all") / F.col("n_all")
+        F.count("*").alias("n_values"), F.sum("n").alias("n_all"), F.sum("known").alias("known_all"), F.sum("bad").alias("bad_all"))
+    known = F.nullif("known", F.lit(0))
+    share = F.col("bad_all") / F.nullif("known_all", F.lit(0))
     variable = (F.col("n_values") > max_values) & (F.col("n_values") > max_share * F.col("n_all"))
-    alike = F.abs(F.col("bad") / F.col("n") - share) <= deviations * F.sqrt(share * (1 - share) / F.col("n"))
+    # Null, and so not alike, without labelled pages.
+    alike = F.abs(F.col("bad") / known - share) <= deviations * F.sqrt(share * (1 - share) / known)
     names = branches.join(parents, ["host", "parent"]).select(
         "host", "parent", "segment", F.when(variable | alike, "*").otherwise(F.col("segment")).alias("name"))
     named = (steps.join(names, ["host", "parent", "segment"]).groupBy("host", "segments", "labelled", "blocked")
              .agg(F.array_sort(F.collect_list(F.struct("level", "name"))).alias("path"))
              .withColumn("template", F.concat(F.lit("/"), F.array_join("path.name", "/"))))
-    overall = leaves.agg(F.coalesce(F.sum("blocked") / F.sum("labelled"), F.lit(0.0))).first()[0] or 0.0
     purity = named.groupBy("host", "template").agg(
-        ((F.sum("blocked") + prior_pages * overall) / (F.sum("labelled") + prior_pages)).alias("purity"))
-    return named.join(purity, ["host", "template"]).select("host", "segments", "template", "purity")
+        F.sum("labelled").alias("n_labelled"),
+        ((F.sum("blocked") + prior_pages * NEUTRAL) / (F.sum("labelled") + prior_pages)).alias("purity"))
+    return named.join(purity, ["host", "template"]).select("host", "segments", "template", "purity", "n_labelled")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...], reject_from: float = 0.8) -> DataFrame:
     """Judge every row of ``pages`` (any columns, with ``url``) as ``allow`` or ``block``.
 
     The longest fitting rule decides, or else the template: it is blocked from a purity of
-    ``reject_from``.  Adds host, path, rule (null if none fits), verdict, template and purity,
+    ``reject_from`` if it has labelled pages.  Adds host, path, rule (null if none fits), verdict, template and purity,
     replacing columns of these names.  A null url has an empty host and path.
     """
     own = ["host", "path", "rule", "verdict", "template", "purity"]
@@ -89,6 +96,6 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...], reject_from
         plain, F.when(F.size(all_segments) > DEPTH, F.array(F.lit("**"))).otherwise(F.array())).alias("segments"))
     templates = stored(path_templates(judged.select("host", "segments", (F.col("says") == "block").alias("blocked"))),
                        "url-templates")
-    by_template = F.when(F.col("purity") >= reject_from, "block").otherwise("allow")
+    by_template = F.when((F.col("n_labelled") > 0) & (F.col("purity") >= reject_from), "block").otherwise("allow")
     return (judged.join(templates, ["host", "segments"]).withColumn("verdict", F.coalesce("says", by_template))
             .select(*(c for c in split.columns if c not in own), *own))

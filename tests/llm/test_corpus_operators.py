@@ -302,6 +302,16 @@ def test_url_rules_and_templates(spark):
     assert url_templates.judge_urls(spark.createDataFrame([], "url string"), rules).count() == 0
 
 
+def test_url_templates_are_blocked_on_labelled_pages_of_their_own(spark):
+    rules = (("big.com/", "block"), ("c.net/es/", "block"), ("c.net/fr/", "block"))
+    urls = [f"http://big.com/{i % 3}/page" for i in range(900)] + ["http://other.org/a/page"] * 20
+    urls += [f"http://c.net/{part}/page" for part in ("es", "fr") for _ in range(40)] + ["http://c.net/en/page"] * 3
+    for limit in (0.8, 0.4):
+        found = url_templates.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules, limit).collect()
+        assert {r.verdict for r in found if r.rule is None} == {"allow"}
+        assert {r.verdict for r in found if r.rule} == {"block"}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T &amp; t</title><style>p{}</style></head><body>
 <nav><ul><li><a href="/a">Home</a></li></ul></nav><div class="ad">Buy now.</div>
 <article><h1>A &lt;title&gt;</h1><p>First <b>bo</b>ld
