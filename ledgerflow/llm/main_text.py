@@ -29,11 +29,12 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 #: Elements that hold boilerplate by their meaning, and those that hold the article.
 _ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "fieldset"}
 _ARTICLE = {"article", "main"}
-#: Words in class, id and role that point to boilerplate.
+#: Whole names in class, id and role that point to boilerplate, and elements whose names say nothing about it.
 _ASIDE_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
+    r"(?i)(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"signup|login|nav\w*|menu|breadcrumbs?|header|masthead|footer|sidebar|aside|widget|related|recommend\w*|share|social|"
-    r"comments?|comment-\w+|replies|disqus|respond|pagination|pager|toolbar|search|complementary|contentinfo)(?:$|[\s_-])")
+    r"comments?|comment-\w+|replies|disqus|respond|pagination|pager|toolbar|search|complementary|contentinfo)(?:$|\s)")
+_UNNAMED = {"html", "body"} | _ARTICLE
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(?:!|\?)[^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _SPACE = re.compile(r"\s+")
@@ -50,15 +51,20 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    #: Elements around the block whose names point to boilerplate, and the outermost article.
+    named: tuple[int, ...] = ()
+    within: int = 0
 
 
 def page_blocks(page: str) -> list[Block]:
     """Text blocks of an HTML page in page order, without hidden elements and empty blocks.
 
-    Tags that are left open, closed twice or cut off are taken as they come.
+    Tags that are left open, closed twice or cut off are taken as they come.  Names that point
+    to boilerplate are ignored on elements that contain the article, the one with the most text.
     """
-    # Open elements: name, number, aside, article.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Open elements: name, number, aside, number of the outermost article, elements with boilerplate names.
+    stack: list[tuple[str, int, bool, int, tuple[int, ...]]] = [("", 0, False, 0, ())]
+    around: dict[int, tuple[int, ...]] = {}
     blocks: list[Block] = []
     count, at, fresh, links = 0, 0, True, 0
 
@@ -68,7 +74,8 @@ def page_blocks(page: str) -> list[Block]:
             return
         if fresh:
             inner = next((s for s in reversed(stack) if s[0] not in _INLINE), stack[0])
-            blocks.append(Block(inner[1], stack[-1][2], stack[-1][3], inner[0] in ("h1", "h2", "h3")))
+            blocks.append(Block(inner[1], stack[-1][2], stack[-1][3] > 0, inner[0] in ("h1", "h2", "h3"),
+                                named=stack[-1][4], within=stack[-1][3]))
             fresh = False
         blocks[-1].parts.append(text)
         blocks[-1].linked += len(text) if links else 0
@@ -95,14 +102,26 @@ def page_blocks(page: str) -> list[Block]:
                 stack.pop()
             count += 1
             names = " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(found[3]))
-            names = names.replace("header", "") if stack[-1][3] else names  # an article has a header of its own
+            names = re.sub(r"(?i)(?<!\S)header(?!\S)", "", names) if stack[-1][3] else names  # an article has a header of its own
             aside = stack[-1][2] or name in _ASIDE and not (name == "header" and stack[-1][3])
-            stack.append((name, count, aside or bool(_ASIDE_NAMES.search(names)), stack[-1][3] or name in _ARTICLE))
+            named, within = stack[-1][4], stack[-1][3]
+            if name in _ARTICLE and not within:
+                within, around[count] = count, named
+            if name not in _UNNAMED and _ASIDE_NAMES.search(names):
+                named += (count,)
+            stack.append((name, count, aside, within, named))
             links += name == "a"
     rest = page[at:]
     add(rest[:rest.find("<")] if re.search(r"<[/a-zA-Z!][^>]*$", rest) else rest)
     for block in blocks:
         block.text = _SPACE.sub(" ", html.unescape("".join(block.parts))).strip()
+    sizes = dict.fromkeys(around, 0)
+    for block in blocks:
+        if block.within and not block.aside and block.named == around[block.within]:
+            sizes[block.within] += len(block.text)
+    ignored = set(around[max(sizes, key=sizes.__getitem__)]) if sizes else set()
+    for block in blocks:
+        block.aside = block.aside or not ignored.issuperset(block.named)
     return [b for b in blocks if b.text]
 
 

@@ -329,6 +329,16 @@ def test_main_text(spark):
     assert found == {1: wanted, 2: "", 3: "", 4: plain[3:-4], 5: "", 6: "Cut", 7: " ".join(["Again."] * 3_000)}
 
 
+def test_names_around_the_article_do_not_hide_it():
+    article = "<article class='with-header'><p>The text of the page.</p><div class='comments'><p>Reader says.</p></div></article>"
+    for name in ("has-sidebar", "no-ads", "with-header", "modal-open", "search", "modal"):
+        for page in (f"<html class='{name}'><body class='{name}'>{article}</body></html>",
+                     f"<body><div id='{name}'><main role='search'>{article}</main></div><div class='ads'><p>Buy now.</p></div></body>"):
+            assert main_text.main_text(page) == "The text of the page."
+    reader = "<div id='x' class='a comments'><article><p>Reader says.</p></article></div>"
+    assert main_text.main_text(f"<body>{article}{reader}</body>") == "The text of the page."
+
+
 def test_minimum_cut_has_the_least_cost():
     rng = random.Random(2)
     for n in (1, 2, 5, 8):
