@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, exact_copies, language, licenses, main_text, mixing, near_copies, quality, url_templates
+from ledgerflow.llm import collocations, contamination, exact_copies, host_rules, language, licenses, main_text, mixing, near_copies, \
+    quality, url_templates
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -103,3 +104,15 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def documents_by_host_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it and its source pass the rules."""
+    judged = host_rules.judge_by_host(_table(spark, base_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         (~F.col("base_failed") & ~F.col("host_failed")).alias("kept"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.find_collocations(_table(spark, base_dir, "documents"))
