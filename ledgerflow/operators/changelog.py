@@ -32,8 +32,13 @@ VALUE = ["id", "companyId", "accountId", "debit", "credit"]
 
 
 def decode_change_records(raw: DataFrame) -> DataFrame:
-    """Typed change records with status and the action they take on their key."""
-    d = with_decoded(raw).dropDuplicates(["seq"])
+    """Typed change records with status and the action they take on their key, each once."""
+    return with_actions(raw).dropDuplicates(["seq"])
+
+
+def with_actions(raw: DataFrame) -> DataFrame:
+    """Raw change records plus typed fields, ``status`` and ``action`` (copies not removed)."""
+    d = with_decoded(raw)
     action = (F.when(F.col("key").isNull(), IGNORE)
               .when(F.col("status").isin(S.TOMBSTONE, S.MALFORMED, S.UNKNOWN_FIELD), DELETE)
               .when(F.col("status").isin(S.OUT_OF_RANGE, S.MISSING_AMOUNT), REJECT)

@@ -53,3 +53,14 @@ def partition_offset_gaps(records: DataFrame) -> DataFrame:
                     (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records"))
                     .alias("missing"),
                     (F.col("_rows") - F.col("records")).alias("copies"))
+
+
+def consumed_runs(records: DataFrame, points: DataFrame) -> DataFrame:
+    """The offsets that a group is through with, as a run per partition: those before its resume point.
+
+    A partition without one starts at the latest offset, so all of its records are behind the group.
+    """
+    ends = records.groupBy("partition").agg(F.min("offset").alias("first_offset"), F.max("offset").alias("_last"))
+    return ends.join(points.select("partition", "committed_offset"), "partition", "left").select(
+        "partition", "first_offset", F.least("_last", F.coalesce(F.col("committed_offset") - 1, "_last")).alias("last_offset"),
+        F.col("committed_offset").isNotNull().alias("committed")).where("last_offset >= first_offset")

@@ -28,15 +28,6 @@ def decode_transactions(raw: DataFrame) -> DataFrame:
     return distinct_records(with_decoded(raw)).select(*DECODED_COLUMNS)
 
 
-def ok_transactions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The ok records, one per seq, narrowed to ``columns`` before de-duplication."""
-    cols = columns or ["seq", "partition", "offset", "ts", "key", *S.TXN_FIELDS]
-    if "seq" not in cols:
-        cols = ["seq", *cols]
-    ok = with_decoded(raw).where(F.col("status") == S.OK).select(*cols)
-    return ok.dropDuplicates(["seq"])
-
-
 def counted_transactions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Records the count job counts: status ok, missing_amount or out of range,
     with a company; one per seq."""

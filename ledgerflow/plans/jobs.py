@@ -13,11 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.keys import company_key
+from ledgerflow.operators import offsets, records, totals
 from ledgerflow.plans import ledger
 from ledgerflow.session import new_job_dir
 from ledgerflow.sources import topics as T
 from ledgerflow.streaming import carried as C
 from ledgerflow.streaming import jobs as J
+from ledgerflow.streaming import keyed as K
 from ledgerflow.streaming.sources import file_topic_stream
 from ledgerflow.streaming.tables import read_batches, run_to_end
 
@@ -107,3 +110,43 @@ def wall_clock_flush_stream(spark: SparkSession, base: str, folder: str | None =
     C.drain(spark, out)
     return C.account_store(spark, out).where("kind <> 'update'") \
         .select("period_start", "kind", "key", "ids", "debit", "credit")
+
+
+def idle_topic_flush(spark: SparkSession, base: str, folder: str | None = None, interval_ms: int = 5_000) -> DataFrame:
+    """Totals flushed by the wall clock while the topic falls silent, added up per account.
+
+    The topic is landed once per record, and the flush job follows the landed table.  It goes on
+    after the last record until the interval ends, then stops with nothing pending.
+    """
+    out = _run(spark, base, T.TXN_TABLE, J.start_ingest, "idle-flush", folder)
+    landed = spark.readStream.schema(f"{J.TYPED_SCHEMA}, batch_id long").parquet(os.path.join(out, "transactions"))
+    K.stop_when_flushed(K.start_wall_clock_flush(landed, out, os.path.join(out, "_flush_checkpoint"), interval_ms))
+    ids = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("seqs", "ids"))))
+    return K.flushes(spark, out).groupBy("key").agg(
+        F.transform(ids, lambda x: x["ids"]).alias("ids"), F.sum("debit").cast("decimal(38,6)").alias("debit"),
+        F.sum("credit").cast("decimal(38,6)").alias("credit"), F.count("*").alias("flushes"))
+
+
+def changelog_delta_stream(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Retractions and additions of keyed changes, from a stream that remembers each key's last change."""
+    out = _run(spark, base, T.CHANGE_TABLE, K.start_deltas, "deltas", folder)
+    return read_batches(spark, os.path.join(out, "deltas")).drop("batch_id")
+
+
+def take_over_count_job(spark: SparkSession, base: str, folder: str | None = None,
+                        group: str = "balance-counter", topic: str = "ledger.txn") -> DataFrame:
+    """Count job that takes over from the stopped consumers of ``group``: their counts, its own, and both.
+
+    Each partition starts at the group's saved offset, one without any at its latest record.  The
+    old counts are those of the records before the saved offsets.
+    """
+    out = folder or new_job_dir(spark, "take-over")
+    raw = T.read_table(spark, base, T.TOPIC_TABLES[topic])
+    points = ledger.resume_points(spark, base).where((F.col("group_id") == group) & (F.col("topic") == topic))
+    behind = offsets.consumed_runs(raw, points)
+    before = raw.join(behind.where("committed").select("partition", "last_offset"), "partition").where("offset <= last_offset")
+    C.take_over_count(out, totals.count_by_company(records.counted_transactions(before)), behind)
+    _run(spark, base, T.TOPIC_TABLES[topic], C.start_count, "take-over", out)
+    counts = read_batches(spark, os.path.join(out, "counts")).groupBy("companyId").agg(
+        F.coalesce(F.max(F.when(F.col("batch_id") == -1, F.col("count"))), F.lit(0)).alias("carried"), F.max("count").alias("count"))
+    return counts.select(company_key().alias("key"), "carried", (F.col("count") - F.col("carried")).alias("added"), "count")

@@ -5,9 +5,10 @@ live keys, held values) in tables with one folder per micro-batch.  Batch ``n``
 the last batch before it wrote, so a batch that is run again writes the same content, and a
 job started again on the same folder goes on where it stopped.
 
-Batches have to arrive in seq order; within a batch any order will do.  Rows whose seq an
-earlier batch has reached are export copies and are left out, so no job has to remember
-every seq it has seen.
+Records are told apart by partition and offset (:mod:`positions`), so a record counts once however
+often and in whatever order it is exported.  The window, flush and account-book jobs follow the order
+of seq: a record that comes after a batch with a higher seq goes to their quarantine with the reason
+``out_of_order``.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from ledgerflow.functions.keys import company_key
 from ledgerflow.functions.timeutil import epoch_ms
 from ledgerflow.operators import changelog, emission, ordering, records, windows
 from ledgerflow.operators.totals import ACCOUNT
+from ledgerflow.streaming import positions
 from ledgerflow.streaming.tables import batch_folder, batch_ids, last_batch, read_batches, start_job
 
 QUARANTINE_COLUMNS = ["seq", "partition", "offset", "ts", "key", "value", "reason"]
@@ -44,14 +46,14 @@ def progress(spark: SparkSession, table_dir: str, before: int | None = None) ->
 
 
 class _Batch:
-    """The new records of a micro-batch, decoded once."""
+    """The new records of a micro-batch, decoded once; ``late`` are those that an ordered job can't take."""
 
-    def __init__(self, batch: DataFrame, batch_id: int, table_dir: str, decode=records.with_decoded):
+    def __init__(self, batch: DataFrame, batch_id: int, table_dir: str, decode=records.with_decoded, ordered: bool = True):
         self.spark, self.id, self.dir = batch.sparkSession, batch_id, table_dir
         self.before = progress(self.spark, table_dir, batch_id)
-        if self.before.seq is not None:
-            batch = batch.where(F.col("seq") > self.before.seq)
-        self.records = decode(batch).dropDuplicates(["seq"]).persist()
+        self.all = decode(positions.new_records(batch, batch_id, table_dir)).persist()
+        late = F.lit(False) if self.before.seq is None or not ordered else F.col("seq") <= self.before.seq
+        self.late, self.records = self.all.where(late), self.all.where(~late)
         ok_time = F.when(F.col("status") == S.OK, F.unix_micros("ts"))
         reached = self.records.agg(F.max("seq"), F.max(ok_time)).first()
         self.after = Progress(*(max((v for v in pair if v is not None), default=None)
@@ -65,6 +67,7 @@ class _Batch:
 
     def quarantine(self, rejected: DataFrame, reason: Column | str = "status") -> None:
         self.write(rejected.withColumn("reason", F.col(reason) if isinstance(reason, str) else reason)
+                   .unionByName(self.late.withColumn("reason", F.lit("out_of_order")))
                    .select(*QUARANTINE_COLUMNS), "quarantine")
 
     def splits(self) -> list[float]:
@@ -79,8 +82,9 @@ class _Batch:
         return run.withColumn("clock", F.greatest("clock", F.timestamp_micros(F.lit(self.before.clock_us))))
 
     def finish(self) -> None:
+        positions.write_positions(self.all, self.id, self.dir)
         self.write(self.spark.createDataFrame([self.after], _PROGRESS).coalesce(1), "progress")
-        self.records.unpersist()
+        self.all.unpersist()
 
 
 def start_count(raw_stream: DataFrame, table_dir: str, checkpoint: str,
@@ -91,7 +95,7 @@ def start_count(raw_stream: DataFrame, table_dir: str, checkpoint: str,
     ``missing_company`` for one that is otherwise ok.
     """
     def write(frame: DataFrame, batch_id: int) -> None:
-        b = _Batch(frame, batch_id, table_dir)
+        b = _Batch(frame, batch_id, table_dir, ordered=False)
         counts = F.col("status").isin(*S.COUNTED_STATUSES) & F.col("companyId").isNotNull()
         b.quarantine(b.records.where(~counts),
                      F.when(F.col("status") == S.OK, "missing_company").otherwise(F.col("status")))
@@ -110,6 +114,18 @@ def start_count(raw_stream: DataFrame, table_dir: str, checkpoint: str,
     return start_job(raw_stream, checkpoint, write, available_now=available_now)
 
 
+def take_over_count(table_dir: str, counts: DataFrame, landed: DataFrame) -> None:
+    """Let a new count job in ``table_dir`` go on from where other consumers stopped.
+
+    ``counts`` (companyId, count) are theirs, and ``landed`` (partition, first_offset, last_offset) the
+    records that the new job leaves out.  Both stand for a batch before the job's first one.
+    """
+    counts.select("companyId", "count", F.lit(False).alias("changed")) \
+        .write.mode("overwrite").parquet(batch_folder(os.path.join(table_dir, "counts"), -1))
+    landed.select(*positions.RUN, F.lit(0).cast("long").alias("new_records")) \
+        .write.mode("overwrite").parquet(batch_folder(os.path.join(table_dir, "offsets"), -1))
+
+
 def latest_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The last published count per company key."""
     out = read_batches(spark, os.path.join(table_dir, "company_counts"))

@@ -48,9 +48,14 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def start_job(df: DataFrame, checkpoint: str, write, available_now: bool = True) -> StreamingQuery:
-    """Start a job that hands every micro-batch to ``write(batch, batch_id)``."""
+def start_job(df: DataFrame, checkpoint: str, write, available_now: bool = True, every_ms: int = 0) -> StreamingQuery:
+    """Start a job that hands every micro-batch to ``write(batch, batch_id)``.
+
+    Without ``available_now`` it runs until it is stopped and looks for work every ``every_ms``.
+    """
     w = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if every_ms:
+        w = w.trigger(processingTime=f"{every_ms} milliseconds")
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
