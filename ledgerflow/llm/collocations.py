@@ -154,9 +154,14 @@ def extend_occurrences(occurrences: DataFrame, frequent: DataFrame, length: int)
         for lang, vocabulary, words, starts in _each_row(batches):
             starts = starts[_held(shared.value, _buckets(lang, vocabulary, words, starts, length))]
             # The list is sorted: a place stays if the next one is there too, which is in the same piece.
-            longer = np.zeros(len(words), bool)
-            longer[starts[:-1][np.diff(starts) == 1]] = True
-            yield _relation(lang, "\n".join(vocabulary), words, longer)
+            starts = starts[:-1][np.diff(starts) == 1]
+            longer, covered = np.zeros((2, len(words)), bool)
+            longer[starts] = True
+            for k in range(length + 1):
+                covered[starts + k] = True
+            # Only words of these phrases are kept; starts of different stretches stay at least two places apart.
+            used, words = np.unique(words[covered], return_inverse=True)
+            yield _relation(lang, "\n".join(vocabulary[used]), words, longer[covered])
 
     return occurrences.mapInArrow(extend, _OCCURRENCES)
 
