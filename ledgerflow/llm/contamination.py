@@ -25,7 +25,7 @@ MATCH_SCHEMA = ("segment long, row int, doc_id long, n_words long, items array<s
                 "starts array<int>, ends array<int>")
 
 
-def build_index(docs: DataFrame, segment_bytes: int = 2 << 20) -> DataFrame:
+def build_index(docs: DataFrame, segment_bytes: int = 1 << 20) -> DataFrame:
     """Positional inverted index of ``docs`` (doc_id, text), one row per segment.
 
     A segment covers at most ``segment_bytes`` of text, or a single longer text.  ``terms``

@@ -24,6 +24,8 @@ from ledgerflow.llm.words import hash_words, mix, text_blocks
 
 #: N-grams in a part of a group; two parts are compared in memory at a time.
 PART_GRAMS = 200_000
+#: Texts in such a part: what a comparison holds grows with the square of their number.
+PART_TEXTS = 1_000
 #: N-grams that are columns of a matrix at a time when texts are compared.
 COLUMNS = 4_096
 
@@ -208,7 +210,7 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8, trees:
     mark = F.bit_xor(F.xxhash64("first_id"))
     groups = members.groupBy("tree", "prefix").agg(
         F.count("*").alias("n"), F.min("first_id").alias("low_id"), F.max("first_id").alias("high_id"), mark.alias("mark"),
-        F.ceil(F.sum("size") / PART_GRAMS).cast("int").alias("n_parts")).where("n > 1")
+        F.ceil(F.greatest(F.sum("size") / PART_GRAMS, F.count("*") / PART_TEXTS)).cast("int").alias("n_parts")).where("n > 1")
     groups = groups.groupBy("n", "low_id", "high_id", "mark").agg(F.min(F.struct("tree", "prefix", "n_parts")).alias("group"))
     met = stored(members.join(groups.select("group.*"), ["tree", "prefix"]).select(
         F.col("first_id").alias("doc_id"), "tree", "prefix", "n_parts",
