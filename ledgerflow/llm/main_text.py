@@ -35,7 +35,12 @@ _ASIDE_NAMES = re.compile(
     r"signup|login|nav\w*|menu|breadcrumbs?|header|masthead|footer|sidebar|aside|widget|related|recommend\w*|share|social|"
     r"comments?|comment-\w+|replies|disqus|respond|pagination|pager|toolbar|search|complementary|contentinfo)(?:$|\s)")
 _UNNAMED = {"html", "body"} | _ARTICLE
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(?:!|\?)[^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Inside an article, also parts of a name such as ``cookie-banner`` or ``user-comments`` tell.
+_ASIDE_PARTS = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|banner|newsletter|subscribe|"
+                          r"popup|modal|comments?|disqus|breadcrumbs?|sidebar)(?:$|[\s_-])")
+#: A quote begins a value only after an equals sign; nothing that was matched is tried again.
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(?:!|\?)[^>]*>?|"
+                    r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|))*+)>", re.S)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 
@@ -80,7 +85,8 @@ def page_blocks(page: str) -> list[Block]:
         blocks[-1].parts.append(text)
         blocks[-1].linked += len(text) if links else 0
 
-    while found := _TOKEN.search(page, at):
+    last = page.rfind(">")  # no tag ends after it
+    while at <= last and (found := _TOKEN.search(page, at)):
         add(page[at:found.start()])
         at, name = found.end(), (found[2] or "").lower()
         if not name:
@@ -107,12 +113,13 @@ def page_blocks(page: str) -> list[Block]:
             named, within = stack[-1][4], stack[-1][3]
             if name in _ARTICLE and not within:
                 within, around[count] = count, named
-            if name not in _UNNAMED and _ASIDE_NAMES.search(names):
+            if name not in _UNNAMED and (_ASIDE_NAMES.search(names) or within and _ASIDE_PARTS.search(names)):
                 named += (count,)
             stack.append((name, count, aside, within, named))
             links += name == "a"
     rest = page[at:]
-    add(rest[:rest.find("<")] if re.search(r"<[/a-zA-Z!][^>]*$", rest) else rest)
+    cut = re.compile("<[/a-zA-Z!]").search(rest, rest.rfind(">") + 1)  # a tag that the page breaks off in
+    add(rest[:cut.start()] if cut else rest)
     for block in blocks:
         block.text = _SPACE.sub(" ", html.unescape("".join(block.parts))).strip()
     sizes = dict.fromkeys(around, 0)
