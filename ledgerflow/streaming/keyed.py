@@ -16,12 +16,27 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from ledgerflow import schemas as S
 from ledgerflow.functions.keys import flush_key
 from ledgerflow.operators import changelog, emission
+from ledgerflow.session import DEFAULT_CONF
 from ledgerflow.streaming.tables import batch_folder, start_job
 
 _FLUSH = "key string, flushed_at timestamp, seqs array<long>, ids array<long>, debit decimal(38,6), credit decimal(38,6)"
 _VALUE = "id long, companyId long, accountId long, debit decimal(28,6), credit decimal(28,6)"
 
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _start_keyed(df: DataFrame, checkpoint: str, write, **options) -> StreamingQuery:
+    """Start a job whose keyed state needs the RocksDB state store, whatever the session's setting is."""
+    conf = df.sparkSession.conf
+    before = conf.get(_PROVIDER)
+    conf.set(_PROVIDER, DEFAULT_CONF[_PROVIDER])
+    try:
+        return start_job(df, checkpoint, write, **options)  # the query keeps the settings that it starts with
+    finally:
+        conf.set(_PROVIDER, before)
+
+
 class _GatherUntilFlush(StatefulProcessor):
     """Gathers one account's transactions until the interval on the wall ends."""
 
@@ -65,7 +80,7 @@ def start_wall_clock_flush(transactions: DataFrame, table_dir: str, checkpoint:
         batch.withColumn("flushed_at", F.timestamp_millis("flushed_at")).write.mode("overwrite") \
             .parquet(batch_folder(os.path.join(table_dir, "flushes"), batch_id))
 
-    return start_job(flushed, checkpoint, write, available_now=False, every_ms=poll_ms)
+    return _start_keyed(flushed, checkpoint, write, available_now=False, every_ms=poll_ms)
 
 
 def stop_when_flushed(query: StreamingQuery, poll_s: float = 0.5) -> None:
@@ -122,4 +137,4 @@ def start_deltas(raw_changes: DataFrame, table_dir: str, checkpoint: str, availa
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(os.path.join(table_dir, "deltas"), batch_id))
 
-    return start_job(deltas, checkpoint, write, available_now=available_now)
+    return _start_keyed(deltas, checkpoint, write, available_now=available_now)
