@@ -28,6 +28,9 @@ from ledgerflow.operators.records import with_decoded
 from ledgerflow.operators.totals import ACCOUNT, ordered_ids
 
 UPSERT, DELETE, REJECT, IGNORE = "upsert", "delete", "reject", "ignore"
+#: Statuses of payloads that can't be read, and what they may do: delete their key, leave it, or stop the job.
+BROKEN = (S.MALFORMED, S.UNKNOWN_FIELD)
+ON_BROKEN = ("delete", "quarantine", "fail")
 VALUE = ["id", "companyId", "accountId", "debit", "credit"]
 
 
@@ -47,6 +50,18 @@ def with_actions(raw: DataFrame) -> DataFrame:
                     "partition", "offset", "value")
 
 
+def keep_broken_keys(changes: DataFrame) -> DataFrame:
+    """``changes`` in which a broken payload leaves its key as it was."""
+    broken = F.col("status").isin(*BROKEN) & (F.col("action") == DELETE)
+    return changes.withColumn("action", F.when(broken, REJECT).otherwise(F.col("action")))
+
+
+def first_broken(changes: DataFrame) -> DataFrame:
+    """Position and status of the first broken change, even one without a key; no row if none is."""
+    at = F.min(F.struct("seq", "partition", "offset", F.col("status").alias("reason"))).alias("at")
+    return changes.where(F.col("status").isin(*BROKEN)).agg(at).where("at IS NOT NULL").select("at.*")
+
+
 def effective_changes(changes: DataFrame) -> DataFrame:
     """Upserts and deletes only: the records that change their key."""
     return changes.where(F.col("action").isin(UPSERT, DELETE))
@@ -202,6 +217,23 @@ def account_balance_by_day(deltas_ts: DataFrame, splits: list[float]) -> DataFra
     return balance.crossJoin(F.broadcast(calendar)).select(F.explode(lasts).alias("day"), *ACCOUNT, "debit", "credit")
 
 
+def closed_day_adjustments(deltas_ts: DataFrame, splits: list[float]) -> DataFrame:
+    """What later changes did to accounts of days that were already closed.
+
+    A key is booked on the UTC day, in stream time, of its first change.  Each change of a later day
+    adjusts that day: one row per booked day, day of adjustment and account.
+    """
+    dated = ordering.running_max(deltas_ts, splits, value="ts", out="clock").select(
+        "seq", "key", *ACCOUNT, utc_day("clock").alias("adjusted_day"), *[_signed(c).alias(c) for c in ("debit", "credit")])
+    booked = dated.withColumn("booked_day", F.min("adjusted_day").over(Window.partitionBy("key")))
+    # Both halves of a change count once.
+    per_change = booked.where("adjusted_day > booked_day").groupBy("booked_day", "adjusted_day", *ACCOUNT, "seq").agg(
+        F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
+    return per_change.groupBy("booked_day", "adjusted_day", *ACCOUNT).agg(
+        F.count("*").alias("changes"), F.sum("debit").cast(S.TOTAL).alias("debit_change"),
+        F.sum("credit").cast(S.TOTAL).alias("credit_change"))
+
+
 def key_history(changes: DataFrame) -> DataFrame:
     """Every keyed record classified: insert, update, move, delete or noop."""
     keyed = changes.where(F.col("key").isNotNull())

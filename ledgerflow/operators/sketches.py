@@ -23,11 +23,17 @@ def approx_distinct_ids_by_company_day(ok: DataFrame) -> DataFrame:
 
 
 def amount_quantiles_by_company(ok: DataFrame) -> DataFrame:
-    debits = ok.where(F.col("debit") > 0)
-    q = F.percentile_approx("debit", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return debits.groupBy("companyId").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "companyId", "n", *[F.col("_q")[i].cast(S.AMOUNT).alias(name)
-                            for i, name in enumerate(("p50", "p90", "p99"))])
+    """Median, 90th and 99th percentile of each company's debits, each one of its debits.
+
+    The sketch holds doubles; a debit with more digits is looked up by its double.
+    """
+    debits = ok.where(F.col("debit") > 0).select(F.struct("companyId").alias("_c"), "debit", F.col("debit").cast("double").alias("_v"))
+    q = F.percentile_approx("_v", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    found = debits.groupBy("_c").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select("_c", "n", F.posexplode("_q").alias("_p", "_v"))
+    exact = debits.join(found, ["_c", "_v"]).groupBy("_c", "n", "_p").agg(F.min("debit").alias("debit"))
+    return exact.groupBy("_c", "n").agg(*[F.max(F.when(F.col("_p") == i, F.col("debit"))).cast(S.AMOUNT).alias(name)
+                                          for i, name in enumerate(("p50", "p90", "p99"))]) \
+        .select("_c.companyId", "n", "p50", "p90", "p99")
 
 
 def heavy_accounts(ok: DataFrame, share: float = 0.01) -> DataFrame:

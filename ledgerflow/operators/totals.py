@@ -113,6 +113,18 @@ def repeated_payload_ids(ok: DataFrame) -> DataFrame:
             .where(F.col("records") >= 2))
 
 
+def resend_reversals(ok: DataFrame) -> DataFrame:
+    """For each record that repeats an earlier one's id and content, the opposite amounts.
+
+    ``first_seq`` is the earliest record with that content.  Records without an id are no resends.
+    """
+    rows = ok.where("id IS NOT NULL").select("seq", F.struct(*S.TXN_FIELDS).alias("_content"))
+    repeated = rows.groupBy("_content").agg(F.min("seq").alias("first_seq"), F.count("*").alias("_n")).where("_n > 1")
+    opposite = [(-F.col(f"_content.{c}")).cast(S.AMOUNT).alias(c) for c in ("debit", "credit")]
+    return rows.join(repeated, "_content").where("seq > first_seq").select(
+        "seq", "first_seq", *[f"_content.{c}" for c in ("id", *ACCOUNT)], *opposite)
+
+
 def largest_accounts(without_ids: DataFrame, k: int = 100) -> DataFrame:
     """Top-k accounts by debit, then credit desc, then ids asc nulls first.
 

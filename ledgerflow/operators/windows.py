@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow import schemas as S
 from ledgerflow.functions.keys import account_key
 from ledgerflow.functions.timeutil import epoch_ms, floor_ms, from_epoch_ms, utc_hour
 from ledgerflow.operators import ordering
@@ -61,6 +62,18 @@ def window_totals(classified: DataFrame) -> DataFrame:
         total("credit").alias("credit"))
 
 
+def restated_windows(classified: DataFrame) -> DataFrame:
+    """Windows that late records missed: the sums published for them, and what is right.
+
+    The published sums are null where all of a window's records for the account were late.
+    """
+    published = {f"published_{c}": F.sum(F.when(~F.col("late"), F.col(c))).cast(S.TOTAL) for c in ("debit", "credit")}
+    found = classified.groupBy("window_start", *ACCOUNT).agg(
+        F.count_if("late").alias("late_records"), *[column.alias(name) for name, column in published.items()],
+        ordered_ids().alias("ids"), total("debit").alias("debit"), total("credit").alias("credit"))
+    return found.where("late_records > 0")
+
+
 def final_clock(ok: DataFrame) -> DataFrame:
     """One row: the largest record time of all ok records (stream time at the end)."""
     return ok.agg(F.max("ts").alias("final_clock"))

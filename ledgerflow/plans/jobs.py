@@ -13,16 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow import schemas as S
 from ledgerflow.functions.keys import company_key
-from ledgerflow.operators import offsets, records, totals
+from ledgerflow.operators import changelog, offsets, records, totals
 from ledgerflow.plans import ledger
 from ledgerflow.session import new_job_dir
 from ledgerflow.sources import topics as T
 from ledgerflow.streaming import carried as C
 from ledgerflow.streaming import jobs as J
 from ledgerflow.streaming import keyed as K
+from ledgerflow.streaming.publish import publish_finished
 from ledgerflow.streaming.sources import file_topic_stream
-from ledgerflow.streaming.tables import read_batches, run_to_end
+from ledgerflow.streaming.tables import batch_folder, batch_ids, read_batches, run_to_end
 
 
 def _run(spark: SparkSession, base: str, table: str, start, job: str, folder: str | None, **options) -> str:
@@ -37,9 +39,13 @@ def company_count_job(spark: SparkSession, base: str, folder: str | None = None)
     return C.latest_counts(spark, _run(spark, base, T.TXN_TABLE, C.start_count, "company-count", folder))
 
 
-def minute_window_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Window job as a stream: every window published so far, as keyed JSON."""
-    out = _run(spark, base, T.TXN_TABLE, C.start_windows, "minute-window", folder)
+def minute_window_job(spark: SparkSession, base: str, folder: str | None = None,
+                      partitions: list[int] | None = None) -> DataFrame:
+    """Window job as a stream: every window published so far, as keyed JSON.
+
+    With ``partitions``, records wait until each of these partitions has caught up.
+    """
+    out = _run(spark, base, T.TXN_TABLE, C.start_windows, "minute-window", folder, partitions=partitions)
     return C.published_windows(spark, out).select("key", "window_start", "value")
 
 
@@ -50,9 +56,9 @@ def periodic_flush_job(spark: SparkSession, base: str, folder: str | None = None
     return C.account_store(spark, out).select("kind", "at", "seq", "key", "ids", "debit", "credit")
 
 
-def account_book_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+def account_book_job(spark: SparkSession, base: str, folder: str | None = None, on_broken: str = "delete") -> DataFrame:
     """Account-book job as a stream: every account total released so far, as keyed JSON."""
-    out = _run(spark, base, T.CHANGE_TABLE, C.start_account_book, "account-book", folder)
+    out = _run(spark, base, T.CHANGE_TABLE, C.start_account_book, "account-book", folder, on_broken=on_broken)
     return C.published_account_totals(spark, out).select("release_seq", "key", "value")
 
 
@@ -73,12 +79,59 @@ def merge_changes_into_live_table(spark: SparkSession, base: str, folder: str |
     return J.live_table(spark, _run(spark, base, T.CHANGE_TABLE, J.start_merge, "merge", folder))
 
 
-def upsert_account_store(spark: SparkSession, base: str) -> DataFrame:
+def account_book_error_modes(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Account balances after each change, for each way of treating broken payloads.
+
+    The broken changes go to the table ``quarantine`` and the position of the first, at which a job
+    that fails on them stops, to ``stopped_at``.
+    """
+    out = folder or new_job_dir(spark, "error-modes")
+    broken = changelog.decode_change_records(T.read_table(spark, base, T.CHANGE_TABLE)).where(F.col("status").isin(*changelog.BROKEN))
+    quarantine = os.path.join(out, "quarantine")
+    broken.select("*", F.col("status").alias("reason")).write.mode("overwrite").parquet(quarantine)
+    changelog.first_broken(spark.read.parquet(quarantine)).write.mode("overwrite").parquet(os.path.join(out, "stopped_at"))
+    return ledger.account_book_error_modes(spark, base)
+
+
+def reverse_resends(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Reversals of all transactions that a resend booked again, kept in a table of their own.
+
+    Called again with the same folder, it adds the reversals of new resends only.
+    """
+    table = os.path.join(folder or new_job_dir(spark, "reversals"), "reversals")
+    ok = records.decode_transactions(T.read_table(spark, base, T.TXN_TABLE)).where(F.col("status") == S.OK)
+    new, runs = totals.resend_reversals(ok), batch_ids(spark, table)
+    if runs:
+        written = read_batches(spark, table).where(F.col("batch_id").isin(runs))
+        new = new.join(written.select("seq"), "seq", "left_anti")
+    new.write.mode("overwrite").parquet(batch_folder(table, max(runs, default=-1) + 1))
+    return read_batches(spark, table).drop("batch_id")
+
+
+def publish_to_topics(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Run the count, window and account-book jobs and publish their results to output topics.
+
+    The topics lie in ``topics`` as dumps that other jobs can read; returns all their records.
+    """
+    out = folder or new_job_dir(spark, "publish")
+    jobs = {"company-count": (company_count_job, "company_counts", F.xxhash64("key")),
+            "aggregated-account": (minute_window_job, "windows", F.unix_millis("window_start")),
+            "corrected-account": (account_book_job, "account_totals", F.col("release_seq"))}
+    found = []
+    for topic, (job, table, order) in jobs.items():
+        job_dir, topic_dir = os.path.join(out, topic), os.path.join(out, "topics", f"{topic}.parquet")
+        job(spark, base, job_dir)
+        publish_finished(spark, job_dir, table, topic_dir, order)
+        found.append(T.read_raw(spark, topic_dir).select(F.lit(topic).alias("topic"), "partition", "offset", "key", "value"))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def upsert_account_store(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Write the merged account store as a table and return its content.
 
-    The store is rewritten whole from its inputs, so a re-run leaves it equal.
+    The store is rewritten whole from its inputs, so a re-run in the same folder leaves it equal.
     """
-    path = os.path.join(new_job_dir(spark, "account-store"), "account_store")
+    path = os.path.join(folder or new_job_dir(spark, "account-store"), "account_store")
     ledger.upsert_account_store(spark, base).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

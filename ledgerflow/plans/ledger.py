@@ -145,6 +145,10 @@ def repeated_payload_ids(spark: SparkSession, base: str) -> DataFrame:
     return totals.repeated_payload_ids(_ok(spark, base, ["seq", *S.TXN_FIELDS]))
 
 
+def reverse_resends(spark: SparkSession, base: str) -> DataFrame:
+    return totals.resend_reversals(_ok(spark, base, ["seq", *S.TXN_FIELDS]))
+
+
 def largest_accounts(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     return totals.largest_accounts(account_totals_without_ids(spark, base), k)
 
@@ -188,6 +192,10 @@ def late_dropped_records(spark: SparkSession, base: str) -> DataFrame:
     return windows.late_dropped_records(windows.classify_lateness(clocked))
 
 
+def restate_late_windows(spark: SparkSession, base: str) -> DataFrame:
+    return windows.restated_windows(windows.classify_lateness(_clocked(spark, base)))
+
+
 def open_windows(spark: SparkSession, base: str) -> DataFrame:
     _, _, still_open = _window_job_parts(spark, base)
     return still_open.select("window_start", "companyId", "accountId", "ids", "debit", "credit")
@@ -291,6 +299,30 @@ def account_balance_by_day(spark: SparkSession, base: str) -> DataFrame:
     return changelog.account_balance_by_day(deltas, _seq_splits(spark, base, T.CHANGE_TABLE))
 
 
+def closed_day_adjustments(spark: SparkSession, base: str) -> DataFrame:
+    deltas = changelog.changelog_deltas(_changes(spark, base), with_ts=True)
+    return changelog.closed_day_adjustments(deltas, _seq_splits(spark, base, T.CHANGE_TABLE))
+
+
+def account_book_error_modes(spark: SparkSession, base: str) -> DataFrame:
+    """Account balances after each change, for each way of treating broken payloads.
+
+    A broken payload deletes its key, leaves it (``quarantine``) or ends the book (``fail``).
+    """
+    changes, splits = _changes(spark, base), _seq_splits(spark, base, T.CHANGE_TABLE)
+
+    def balances(mode: str, changes: DataFrame) -> DataFrame:
+        deltas = changelog.changelog_deltas(changes, with_ts=True)
+        return changelog.account_balance_updates(deltas, splits).select(
+            F.lit(mode).alias("mode"), "seq", "companyId", "accountId", "debit", "credit", F.col("live_ids").cast("long"))
+
+    deleting = balances("delete", changes)
+    # Up to the first broken change both modes agree.
+    end = changelog.first_broken(changes).agg(F.min("seq").alias("_end"))
+    failing = deleting.crossJoin(F.broadcast(end)).where("_end IS NULL OR seq < _end").drop("_end").withColumn("mode", F.lit("fail"))
+    return deleting.unionByName(balances("quarantine", changelog.keep_broken_keys(changes))).unionByName(failing)
+
+
 def account_book_job(spark: SparkSession, base: str) -> DataFrame:
     """Batch replay of the account-book job: each release as keyed JSON."""
     return windows.publish_releases(throttled_account_updates(spark, base))

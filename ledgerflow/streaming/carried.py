@@ -45,20 +45,45 @@ def progress(spark: SparkSession, table_dir: str, before: int | None = None) ->
     return Progress(*last.select("seq", "clock_us").first()) if last is not None else Progress()
 
 
+class BrokenPayload(Exception):
+    """A payload that can't be read stopped a job that is set to fail on it."""
+
+
 class _Batch:
-    """The new records of a micro-batch, decoded once; ``late`` are those that an ordered job can't take."""
+    """The new records of a micro-batch, decoded once; ``late`` are those that an ordered job can't take.
 
-    def __init__(self, batch: DataFrame, batch_id: int, table_dir: str, decode=records.with_decoded, ordered: bool = True):
+    With ``partitions``, records wait until each of these has landed a record with their seq or a higher one.
+    """
+
+    def __init__(self, batch: DataFrame, batch_id: int, table_dir: str, decode=records.with_decoded, ordered: bool = True,
+                 partitions: list[int] | None = None):
         self.spark, self.id, self.dir = batch.sparkSession, batch_id, table_dir
         self.before = progress(self.spark, table_dir, batch_id)
-        self.all = decode(positions.new_records(batch, batch_id, table_dir)).persist()
+        self.new = decode(positions.new_records(batch, batch_id, table_dir)).persist()
+        ready = self._ready(partitions)
         late = F.lit(False) if self.before.seq is None or not ordered else F.col("seq") <= self.before.seq
-        self.late, self.records = self.all.where(late), self.all.where(~late)
+        self.late, self.records = ready.where(late), ready.where(~late)
         ok_time = F.when(F.col("status") == S.OK, F.unix_micros("ts"))
         reached = self.records.agg(F.max("seq"), F.max(ok_time)).first()
         self.after = Progress(*(max((v for v in pair if v is not None), default=None)
                                 for pair in zip(self.before, reached)))
 
+    def _ready(self, partitions: list[int] | None) -> DataFrame:
+        """New and waiting records that no partition can precede any more; the others are carried on."""
+        waiting = self.carried("waiting")
+        if partitions is None and waiting is None:
+            return self.new
+        landed = self.new if waiting is None else self.new.unionByName(waiting.select(self.new.columns))
+        ready = F.lit(True)
+        if partitions is not None:
+            reached, before = landed.select("partition", "seq"), self.carried("reached")
+            self.write((reached if before is None else reached.unionByName(before)).groupBy("partition").agg(F.max("seq").alias("seq")), "reached")
+            # One row per partition of the topic.
+            ends = dict(last_batch(self.spark, os.path.join(self.dir, "reached"), self.id + 1).collect())
+            ready = F.col("seq") <= min(ends[p] for p in partitions) if ends.keys() >= set(partitions) else F.lit(False)
+        self.write(landed.where(~ready), "waiting")
+        return landed.where(ready)
+
     def carried(self, table: str) -> DataFrame | None:
         return last_batch(self.spark, os.path.join(self.dir, table), self.id)
 
@@ -82,9 +107,9 @@ class _Batch:
         return run.withColumn("clock", F.greatest("clock", F.timestamp_micros(F.lit(self.before.clock_us))))
 
     def finish(self) -> None:
-        positions.write_positions(self.all, self.id, self.dir)
+        positions.write_positions(self.new, self.id, self.dir)
         self.write(self.spark.createDataFrame([self.after], _PROGRESS).coalesce(1), "progress")
-        self.all.unpersist()
+        self.new.unpersist()
 
 
 def start_count(raw_stream: DataFrame, table_dir: str, checkpoint: str,
@@ -133,14 +158,16 @@ def latest_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def start_windows(raw_stream: DataFrame, table_dir: str, checkpoint: str, size_ms: int = windows.MINUTE_MS,
-                  grace_ms: int = windows.GRACE_MS, available_now: bool = True) -> StreamingQuery:
+                  grace_ms: int = windows.GRACE_MS, available_now: bool = True,
+                  partitions: list[int] | None = None) -> StreamingQuery:
     """Window job: publishes each window's account totals once, when stream time closes it.
 
     Records later than the grace are dropped.  Only the records of windows still open are
-    carried on.
+    carried on.  Name the topic's ``partitions`` where some may run ahead: records then wait for
+    the slowest one.  A run without it takes up all that still wait.
     """
     def write(frame: DataFrame, batch_id: int) -> None:
-        b = _Batch(frame, batch_id, table_dir)
+        b = _Batch(frame, batch_id, table_dir, partitions=partitions)
         b.quarantine(b.records.where(F.col("status") != S.OK))
         kept = windows.classify_lateness(b.clocked(b.splits()), size_ms, grace_ms).where(~F.col("late"))
         held = b.carried("open_windows")
@@ -221,15 +248,29 @@ def account_store(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def start_account_book(raw_changes: DataFrame, table_dir: str, checkpoint: str, hold_ms: int = emission.HOLD_MS,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, on_broken: str = "delete") -> StreamingQuery:
     """Account-book job: publishes corrected account totals, at most once per ``hold_ms`` and account.
 
     Carried on are the live value of each key, the ids still in each account with their amounts,
     stream time, and each held value with the time its hold began.  Rejected payloads go to the
     quarantine.
+
+    A payload that can't be read deletes its key (``on_broken="delete"``), leaves it (``"quarantine"``) or
+    stops the job (``"fail"``) with :class:`BrokenPayload` once the changes before it are published.  The
+    stopped batch is run again by the next start, which may choose another way.
     """
+    if on_broken not in changelog.ON_BROKEN:
+        raise ValueError(f"on_broken is one of {', '.join(changelog.ON_BROKEN)}, not {on_broken}")
+
+    def decode(raw: DataFrame) -> DataFrame:
+        changes = changelog.decode_change_records(raw)
+        return changelog.keep_broken_keys(changes) if on_broken == "quarantine" else changes
+
     def write(frame: DataFrame, batch_id: int) -> None:
-        b = _Batch(frame, batch_id, table_dir, changelog.decode_change_records)
+        b = _Batch(frame, batch_id, table_dir, decode)
+        broken = changelog.first_broken(b.records).first() if on_broken == "fail" else None
+        if broken:
+            b.records = b.records.where(F.col("seq") < broken.seq)
         b.quarantine(b.records.where(~F.col("status").isin(S.OK, S.TOMBSTONE) | F.col("key").isNull()),
                      F.when(F.col("key").isNull(), "missing_key").otherwise(F.col("status")))
         since = -1 if b.before.seq is None else b.before.seq
@@ -266,6 +307,9 @@ def start_account_book(raw_changes: DataFrame, table_dir: str, checkpoint: str,
         b.write(holds.where("release_seq IS NULL").select(
             F.col("first_seq").alias("seq"), F.timestamp_micros("first_us").alias("ts"), *ACCOUNT,
             "ids", "debit", "credit"), "held")
+        if broken:
+            b.new.unpersist()
+            raise BrokenPayload(f"{broken.reason} payload at partition {broken.partition}, offset {broken.offset}, seq {broken.seq}")
         reached = touched.agg(F.max(F.unix_micros("ts"))).first()[0]
         b.after = b.after._replace(clock_us=max((t for t in (b.before.clock_us, reached) if t is not None), default=None))
         b.finish()

@@ -87,7 +87,7 @@ def decode(value):
             parsed["credit"] if fits["credit"] else None)
 
 
-def replay_changes(records, hold_ms=60_000):
+def replay_changes(records, hold_ms=60_000, on_broken="delete"):
     """Walk change records in seq order the way the account-book job does.
 
     ``records``: (seq, ts_ms, key, value) with one row per seq.  Returns
@@ -99,6 +99,9 @@ def replay_changes(records, hold_ms=60_000):
     held, clock = {}, None
     for seq, ts, key, value in sorted(records):
         status, i, c, a, d, cr = decode(value)
+        broken = status in ("malformed", "unknown_field")
+        if broken and on_broken == "fail":
+            break
         if key is None:
             continue
         versions[key] = versions.get(key, 0) + 1
@@ -107,7 +110,7 @@ def replay_changes(records, hold_ms=60_000):
             new = (i, c, a, d, cr)
             change = "insert" if old is None else (
                 "update" if (old[1], old[2]) == (c, a) else "move")
-        elif status in ("tombstone", "malformed", "unknown_field"):
+        elif status == "tombstone" or broken and on_broken == "delete":
             new, change = None, ("delete" if old is not None else "noop")
         else:
             history[seq] = ("noop", versions[key])
