@@ -2,7 +2,7 @@
 
 Every response record yields a ``metadata`` record (JSON with the response's own record
 headers, its HTTP status and headers, title and links) and a ``conversion`` record (the
-page's text, a line for each block).  Both refer to the response by its identifier and
+page's text, a line for each block) if its body is text.  Both refer to the response by its identifier and
 keep its address, date and payload digest.
 """
 
@@ -27,6 +27,9 @@ from ledgerflow.llm.main_text import page_blocks
 DERIVED_SCHEMA = ("record_id string, warc_type string, refers_to string, target_uri string, warc_date string, "
                   "content_type string, source_payload_digest string, block_digest string, content string")
 _LINK = re.compile(r"<(?:a|area|link)\s[^>]*?href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: Size of a chunk in a chunked body, after the line end of the chunk before it.
+_CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,8})[ \t]*(?:;[^\r\n]*)?\r?\n")
+_TEXT_TYPE = re.compile(r"text/.+|application/(?:.+\+)?(?:xml|json)")
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
 
 
@@ -54,8 +57,28 @@ def split_response(block: bytes) -> tuple[int | None, dict[str, str], bytes]:
     return int(first[1]), headers, block[end.end():] if end else b""
 
 
+def without_chunks(body: bytes) -> bytes:
+    """Body sent in chunks as one piece; a body that isn't in chunks stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length
+    return b"".join(parts) if parts and at >= len(body.rstrip(b"\r\n")) else body
+
+
+def is_text(headers: dict[str, str], body: bytes) -> bool:
+    """True if the stated type is one of text, or if none is stated and the body has no zero byte."""
+    kind = headers.get("content-type", "").split(";")[0].strip().lower()
+    return bool(_TEXT_TYPE.fullmatch(kind)) if kind else b"\0" not in body
+
+
 def page_source(body: bytes, headers: dict[str, str]) -> str:
-    """Body as text: uncompressed where it is gzip or deflate, and decoded by its stated character set."""
+    """Body as text: in one piece, uncompressed where it is gzip or deflate, and decoded by its stated character set."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = without_chunks(body)
     if headers.get("content-encoding", "").lower() in ("gzip", "deflate"):
         try:
             body = zlib.decompress(body, 47)
@@ -69,9 +92,10 @@ def page_source(body: bytes, headers: dict[str, str]) -> str:
 
 
 def derive(headers: dict[str, str | None], block: bytes) -> list[dict[str, str | None]]:
-    """The metadata and the conversion record of a response with these WARC headers."""
+    """The metadata record of a response with these WARC headers and, if its body is text, the conversion record."""
     status, http, body = split_response(block)
-    page, source, address = page_source(body, http), headers.get("WARC-Record-ID"), headers.get("WARC-Target-URI")
+    readable = is_text(http, body)
+    page, source, address = page_source(body, http) if readable else "", headers.get("WARC-Record-ID"), headers.get("WARC-Target-URI")
     title = _TITLE.search(page)
     links = []
     for link in _LINK.finditer(page):
@@ -85,7 +109,7 @@ def derive(headers: dict[str, str | None], block: bytes) -> list[dict[str, str |
     found = []
     for kind, content_type, content in (
             ("metadata", "application/json", json.dumps(metadata, ensure_ascii=False)),
-            ("conversion", "text/plain", "\n".join(b.text for b in page_blocks(page)))):
+            ("conversion", "text/plain", "\n".join(b.text for b in page_blocks(page))))[:1 + readable]:
         content = content.encode("utf-8", "replace").decode()
         seed = f"{kind} {source}" if source else f"{kind} {address} {digest(block)}"
         found.append({
@@ -100,7 +124,7 @@ def derived_records(records: DataFrame) -> DataFrame:
     """Metadata and conversion records of the responses in ``records`` (headers, block).
 
     ``headers`` maps WARC header names to values and ``block`` is the record's content.
-    Records of another WARC-Type have no derivatives; null headers and blocks are empty.
+    Records of another WARC-Type have no derivatives, and bodies that aren't text no conversion; null headers and blocks are empty.
     Identifiers depend on the source alone, so a second run gives the same records.
     """
     schema = pa.schema([(name, pa.string()) for name in re.findall(r"(\w+) string", DERIVED_SCHEMA)])
