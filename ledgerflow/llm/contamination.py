@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,16 +114,14 @@ def _search(segment: dict, phrases: Phrases, slack: int) -> tuple[np.ndarray, np
     return alive[phrase], doc, start - doc_begins[doc]
 
 
-def find_phrases(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
-    """Matches of ``phrases`` in every document of ``index``.
+def find_phrases(index: DataFrame, shared: Broadcast[Phrases], slack: int = 0) -> DataFrame:
+    """Matches of the phrases ``shared`` with all tasks in every document of ``index``.
 
     With ``slack`` 0 a match is the exact phrase.  Otherwise it is a proximity match: every
     word stands at most ``slack`` positions from its place relative to the phrase's rarest
     word, in the same document.  Returns a row for each document, also without a match:
     the distinct items matched, and the matched word ranges (end exclusive), merged.
     """
-    shared = index.sparkSession.sparkContext.broadcast(phrases)
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = shared.value
         for batch in batches:
@@ -155,23 +154,28 @@ def find_phrases(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFram
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame, width: int | None = 10, slack: int = 0,
-                           items_per_pass: int = 5_000) -> DataFrame:
+                           bytes_per_pass: int = 4 << 20) -> DataFrame:
     """Documents of ``docs`` (doc_id, text) with what they share with ``items`` (item_id, text).
 
     Looks for all runs of ``width`` words of each item; see :func:`item_windows` and
-    :func:`find_phrases`.  The index is searched for about ``items_per_pass`` items at a
-    time, so that any number of items fits into memory.  Returns one row per row of
+    :func:`find_phrases`.  The index is searched for about ``bytes_per_pass`` of items at a
+    time, and only these are in memory, so that any number of items fits.  Returns one row per row of
     ``docs``: doc_id, n_words, n_hit (words inside any match) and items (matched ids,
     sorted; an item without an id counts under the empty string).
     """
     index = stored(build_index(docs), "word-index")
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
                          F.col("text").cast("string")).distinct()
-    passes = max(1, -(-items.count() // items_per_pass))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = max(1, -(-size // bytes_per_pass))
     found = None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        matches = find_phrases(index, item_windows([tuple(r) for r in part], width), slack)
+        shared = docs.sparkSession.sparkContext.broadcast(item_windows([tuple(r) for r in part], width))
+        matches = find_phrases(index, shared, slack)
+        if passes > 1:  # stored, so that the phrases can be given up before the next pass
+            matches = stored(matches, "matches")
+            shared.destroy()
         found = matches if found is None else found.unionByName(matches)
     spans = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("starts", "ends"))))
     covered = F.aggregate(

@@ -150,13 +150,13 @@ def brute_hits(rows, items, width):
     return sorted(found)
 
 
-@pytest.mark.parametrize("items_per_pass", [5_000, 2])
-def test_benchmark_text(spark, docs, rows, no_docs, items_per_pass):
+@pytest.mark.parametrize("bytes_per_pass", [4 << 20, 150])
+def test_benchmark_text(spark, docs, rows, no_docs, bytes_per_pass):
     long = next(r[1] for r in rows if r[0] == 400).split()
     items = [(1, " ".join(long[5_000:5_030])), (2, "Same, ROW!"), (3, None), (4, ""), (5, " ".join(long[-9:])),
              (5, " ".join(long[-9:])), (6, "row same"), (7, rows[2][1]), (8, " ".join(long[5_010:5_025]))]
     frame = spark.createDataFrame(items, "item_id long, text string")
-    found = contamination.contaminated_documents(docs, frame, items_per_pass=items_per_pass)
+    found = contamination.contaminated_documents(docs, frame, bytes_per_pass=bytes_per_pass)
     got = sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found.collect())
     assert got == brute_hits(rows, items, 10)
     assert contamination.contaminated_documents(no_docs, frame).count() == 0
@@ -312,6 +312,24 @@ def test_url_templates_are_blocked_on_labelled_pages_of_their_own(spark):
         assert {r.verdict for r in found if r.rule} == {"block"}
 
 
+def test_only_the_template_tree_blocks_these_pages(spark):
+    """Pages that no rule covers are judged by labelled pages of their own template, however deep it lies."""
+    blocked = [f"http://h.org/a/b/c/d/e/shop/item-{i}/buy" for i in range(60)]
+    clean = [f"http://h.org/a/b/c/d/e/help/topic-{i}/read" for i in range(60)]
+    # Two labelled pages are few, but all that lies beside them is blocked.
+    thin = ["http://h.org/a/b/c/d/e/shop/item-1/pay?old", "http://h.org/a/b/c/d/e/shop/item-2/pay"]
+    free = {"http://h.org/a/b/c/d/e/shop/item-900/buy": "block", "http://h.org/a/b/c/d/e/shop/item-901/pay": "block",
+            "http://h.org/a/b/c/d/e/help/topic-902/read": "allow", "http://h.org/a/b/c/d/e/news/903/read": "allow",
+            "http://h.org/" + "x/" * 2_000: "allow"}
+    rules = [(u.split("//")[1].split("?")[0], "block") for u in thin] + [
+        (f"h.org/a/b/c/d/e/{part}-{i}/{end}", says) for i in range(60)
+        for part, end, says in (("shop/item", "buy", "block"), ("help/topic", "read", "allow"))][:60]
+    found = url_templates.judge_urls(spark.createDataFrame([(u,) for u in blocked + clean + thin + list(free)], "url string"), tuple(rules))
+    got = {r.url: r.verdict for r in found.where("rule IS NULL").collect()}
+    assert {u: got[u] for u in free} == free
+    assert {got[u] for u in clean if u in got} == {"allow"} and {got[u] for u in blocked if u in got} == {"block"}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T &amp; t</title><style>p{}</style></head><body>
 <nav><ul><li><a href="/a">Home</a></li></ul></nav><div class="ad">Buy now.</div>
 <article><h1>A &lt;title&gt;</h1><p>First <b>bo</b>ld
@@ -353,6 +371,19 @@ def test_minimum_cut_has_the_least_cost():
         assert cost(main_text.minimum_cut(content, boilerplate, edges)) == pytest.approx(best)
 
 
+def test_chunked_bodies_and_bodies_that_are_not_text():
+    page = b"<p>Hello there.</p><p>Good bye.</p>"
+    chunks = b"".join(b"%x;name=1\r\n%s\r\n" % (len(c), c) for c in (page[:9], page[9:]))
+    head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n"
+    for body in (chunks + b"0\r\n\r\n", chunks, page):  # whole, cut off, and stored in one piece
+        assert warc.derive({}, head + b"\r\n" + body)[1]["content"] == "Hello there.\nGood bye."
+    packed = zlib.compress(page)
+    body = b"%x\r\n%s\r\n0\r\n\r\n" % (len(packed), packed)
+    assert warc.derive({}, head + b"Content-Encoding: deflate\r\nContent-Type: text/html\r\n\r\n" + body)[1]["content"] == "Hello there.\nGood bye."
+    for kind in (b"Content-Type: image/png\r\n", b""):
+        assert [r["warc_type"] for r in warc.derive({}, b"HTTP/1.1 200 OK\r\n" + kind + b"\r\n\x89PNG\0\0")] == ["metadata"]
+
+
 def test_derived_warc_records(spark, tmp_path):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-A: 1\r\nX-A: 2\r\n\r\n"
     body = "<title>Caf\xe9</title><p>Un caf\xe9.</p><a href='b?x=1&amp;y'>link</a>".encode("latin-1")
