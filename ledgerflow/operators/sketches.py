@@ -1,4 +1,4 @@
-"""Approximate summaries for dashboards: distinct ids, quantiles, heavy hitters."""
+"""Summaries for dashboards: distinct ids, quantiles, heavy hitters."""
 
 from __future__ import annotations
 
@@ -9,17 +9,20 @@ from ledgerflow import schemas as S
 from ledgerflow.functions.timeutil import utc_day
 from ledgerflow.operators.totals import ACCOUNT
 
-# HyperLogLog++ relative standard deviation: 1%, i.e. 5% is five deviations.
-DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_ids_by_company_day(ok: DataFrame) -> DataFrame:
+    """Records and distinct ids per company and UTC day.
+
+    The estimate has no error: most companies have few records a day, so that a sketch for each of
+    them, of several kilobytes, takes far more memory than counting their ids.
+    """
     rows = ok.where(F.col("companyId").isNotNull() & F.col("id").isNotNull())
-    return rows.groupBy(utc_day("ts").alias("day"), "companyId").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("distinct_ids"))
+    per_id = rows.groupBy(utc_day("ts").alias("day"), "companyId", "id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_id.groupBy("day", "companyId").agg(
+        F.sum("_n").alias("records"), F.count(F.lit(1)).cast("double").alias("distinct_ids"))
 
 
 def amount_quantiles_by_company(ok: DataFrame) -> DataFrame:
