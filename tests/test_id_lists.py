@@ -52,6 +52,13 @@ def test_account_book_stores_no_copy_of_the_ids_per_release(spark, tmp_path):
     assert size(tmp_path / "out") < sum(r.n for r in released) / 10
 
 
+def test_published_totals_take_the_same_room_however_many_ids_there_are(spark, tmp_path):
+    land(spark, tmp_path / "in", "txn_change_records", 61)
+    jobs.account_book_job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/account_totals").selectExpr("max(length(value))").first()[0]
+    assert stored < 100
+
+
 def test_flush_job_stores_no_copy_of_the_ids_per_update(spark, tmp_path):
     land(spark, tmp_path / "in", "txn_records", 0.01)
     assert sum(len(r.ids) for r in jobs.wall_clock_flush_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()) == RECORDS
