@@ -21,6 +21,8 @@ from ledgerflow.llm.words import extended, text_blocks
 UNDETERMINED = "und"
 #: Characters parsed in one go; a phrase ends where such a stretch ends.
 STRETCH = 256
+#: Bytes of text parsed at a time; a task needs about 25 times as much memory.
+BLOCK_BYTES = 1 << 20
 
 
 @dataclass
@@ -149,6 +151,21 @@ def phrase_counts(texts: list[bytes], model: LanguageModel) -> tuple[np.ndarray,
     return counts, letters
 
 
+def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel | None) -> Iterator[pa.RecordBatch]:
+    for rows, texts in text_blocks(batches, max_bytes=BLOCK_BYTES):
+        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        if model:
+            counts, letters = phrase_counts(texts, model)
+            best = counts.argmin(0)
+            weight = (counts.min(0) / np.maximum(counts, 1)) ** 8
+            known = letters > 0
+            names[known] = np.array(model.languages, object)[best[known]]
+            scores[known] = 1 / weight.sum(0)[known]
+        yield pa.RecordBatch.from_arrays(
+            [*rows.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+            names=[*rows.schema.names, "lang_pred", "score"])
+
+
 def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs`` (any columns, with ``text``).
 
@@ -160,22 +177,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     kept = docs.drop("lang_pred", "score")
     shared = kept.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for rows, texts in text_blocks(batches, max_bytes=4 << 20):
-            names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-            if model:
-                counts, letters = phrase_counts(texts, model)
-                best = counts.argmin(0)
-                weight = (counts.min(0) / np.maximum(counts, 1)) ** 8
-                known = letters > 0
-                names[known] = np.array(model.languages, object)[best[known]]
-                scores[known] = 1 / weight.sum(0)[known]
-            yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                names=[*rows.schema.names, "lang_pred", "score"])
-
-    return kept.mapInArrow(predict, extended(kept, "lang_pred string, score double"))
+    return kept.mapInArrow(lambda batches: _predict(batches, shared.value), extended(kept, "lang_pred string, score double"))
 
 
 def train_language_model(labelled: DataFrame, **bounds: int) -> LanguageModel | None:

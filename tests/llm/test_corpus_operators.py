@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +178,16 @@ def test_proximity_matches_allow_other_words_between(spark):
     assert hit(2) == [1, 2]
 
 
+def test_language_of_many_texts_takes_little_memory():
+    texts = pa.RecordBatch.from_pydict({"text": ["the cat sat on the mat " * 100] * 4_000})
+    model = language.build_model({"en": "the cat sat on the mat", "fr": "le chat est sur le tapis"})
+    tracemalloc.start()
+    found = [name for batch in language._predict(iter([texts]), model) for name in batch.column("lang_pred").to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == ["en"] * 4_000 and peak < 50 << 20
+
+
 def test_language(docs, rows, no_docs):
     learned = docs.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
     model = language.train_language_model(learned)
