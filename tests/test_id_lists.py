@@ -5,7 +5,7 @@ import os
 import pyarrow as pa
 from conftest import at
 
-from ledgerflow.operators import id_lists
+from ledgerflow.operators import id_lists, totals
 from ledgerflow.plans import jobs
 
 # Made up for the tests: one busy account.
@@ -33,6 +33,23 @@ def test_ids_held_at_each_row(spark, monkeypatch):
     assert {(r.k, r.seq): r.ids for r in found.collect()} == want
 
 
+def test_ids_so_far(spark, monkeypatch):
+    monkeypatch.setattr(id_lists, "CHUNK_ROWS", 3)
+    ids = {k: [None if n % 4 == 0 else n // 2 * 10 for n in range(1, size + 1)] for k, size in ((None, 10), (1, 3), (2, 1))}
+    rows = spark.createDataFrame([(k, n, i) for k in ids for n, i in enumerate(ids[k], 1)], "k long, n long, id long")
+    found = id_lists.with_ids_so_far(rows, ["k"], "n", "id").collect()
+    assert len(found) == 14 and all(r.ids == ids[r.k][:r.n] for r in found)
+
+
+def test_running_lists_move_an_id_once_per_chunk_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(id_lists, "CHUNK_ROWS", 100)
+    ok = spark.range(RECORDS).selectExpr("id AS seq", "id", "1L AS companyId", "10L AS accountId", "1 AS debit", "0 AS credit")
+    listed = totals.running_account_totals(ok, [])
+    assert listed.where("size(ids) <> id + 1 OR ids[id] <> id").count() == 0
+    plan = listed._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan and "MapInArrow" not in plan
+
+
 def test_batches_stay_small(monkeypatch):
     monkeypatch.setattr(id_lists, "BATCH_IDS", 100)
     n = 60
