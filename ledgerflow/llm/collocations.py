@@ -13,6 +13,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,15 @@ _OCCURRENCES = "lang string, vocabulary string, words binary, starts binary, siz
 BUCKETS, _SEGMENT = 1 << 26, 1 << 16
 
 
+def _words(text: bytes) -> pa.DictionaryArray:
+    """All words of a folded text, and a line feed where a piece ends.
+
+    Arrow cuts the text: as Python objects, the words would take ten times its room.
+    """
+    found = pc.split_pattern(pa.array([text.replace(b"\n", b" \n ")], pa.large_binary()), " ").flatten()
+    return found.filter(pc.greater(pc.binary_length(found), 0)).cast(pa.binary()).dictionary_encode()
+
+
 def _relation(lang: str, vocabulary: str, words: np.ndarray, starting: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"lang": [lang], "vocabulary": [vocabulary], "words": [words.astype(np.int32).tobytes()],
                                        "starts": [np.packbits(starting).tobytes()], "size": [int(starting.sum())]})
@@ -45,7 +55,7 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
             langs = np.array(rows.column("lang").to_pylist(), object)
             for lang in dict.fromkeys(langs):
                 text = b"\n".join(texts[i] for i in np.flatnonzero(langs == lang)).translate(_FOLD)
-                found = pa.array([w for w in text.replace(b"\n", b" \n ").split(b" ") if w], pa.binary()).dictionary_encode()
+                found = _words(text)
                 vocabulary, words = found.dictionary.cast(pa.string()).to_pylist(), found.indices.to_numpy(zero_copy_only=False)
                 if "\n" in vocabulary:
                     at = vocabulary.index("\n")
@@ -92,11 +102,11 @@ def full_buckets(occurrences: DataFrame, length: int, min_count: int) -> np.ndar
         sums = np.zeros(BUCKETS, kind)
         for row in _each_row(batches):
             add(sums, *np.unique(_buckets(*row, length), return_counts=True))
-        parts = [(segment, part, np.flatnonzero(part)) for segment, part in enumerate(sums.reshape(-1, _SEGMENT)) if part.any()]
-        yield pa.RecordBatch.from_pydict({
-            "segment": pa.array([segment for segment, _, _ in parts], pa.int32()),
-            "at": pa.array([at.astype(np.uint16).tobytes() for _, _, at in parts], pa.binary()),
-            "sums": pa.array([part[at].tobytes() for _, part, at in parts], pa.binary())})
+        for segment, part in enumerate(sums.reshape(-1, _SEGMENT)):
+            at = np.flatnonzero(part)
+            if len(at):
+                yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()), "at": [at.astype(np.uint16).tobytes()],
+                                                  "sums": [part[at].tobytes()]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -146,6 +147,15 @@ def test_collocations(spark, docs):
     assert collocations.find_collocations(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_cutting_words_takes_little_memory():
+    text = b" ".join(b"w%d" % (i % 5_000) for i in range(200_000)) + b"\n  end"
+    tracemalloc.start()
+    found, peak = collocations._words(text), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == text.replace(b"\n", b" \n ").split()[:200_000] + [b"\n", b"end"]
+    assert peak < 4 * len(text)
+
+
 def test_broken_tags_and_names_inside_an_article():
     page = ("<article><p title=it's>First text is here. It's good.</p><div class='cookie-banner'>We use cookies.</div>"
             "<p>Second text ends here.</p><ul class='user-comments'><li>Me too.</ul></article>")
